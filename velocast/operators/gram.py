@@ -68,23 +68,25 @@ def cross_products(
         complete = complete & c.isNotNull()
     w = weight if weight is not None else F.lit(1.0)
     base = df.where(complete).select(*by, w.cast("double").alias("_w"), *[c.cast("double").alias(n) for c, n in zip(cols, names)])
-    aggs = [F.sum("_w").alias("_n"), F.count(F.lit(1)).alias("_rows")]
-    for i in range(k):
-        aggs.append(F.sum(F.col("_w") * F.col(names[i])).alias(f"_s{i}"))
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.sum(F.col("_w") * F.col(names[i]) * F.col(names[j])).alias(f"_m{i}_{j}"))
+    # aggregate expressions as SQL text: one gateway call each instead of a Column tree
+    exprs = ["sum(_w) AS _n", "count(1) AS _rows"]
+    exprs += [f"sum(_w * _a{i}) AS _s{i}" for i in range(k)]
+    exprs += [f"sum(_w * _a{i} * _a{j}) AS _m{i}_{j}" for i in range(k) for j in range(i, k)]
+    aggs = [F.expr(e) for e in exprs]
     grouped = base.groupBy(*by).agg(*aggs) if by else base.agg(*aggs)
     out: dict[tuple, Gram] = {}
+    iu = np.triu_indices(k)
+    nb = len(by)
     for row in grouped.collect():
-        if row["_rows"] == 0:
+        values = list(row)
+        if values[nb + 1] == 0:
             continue
-        s = np.array([row[f"_s{i}"] for i in range(k)], dtype=float)
+        s = np.array(values[nb + 2 : nb + 2 + k], dtype=float)
         m = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                m[i, j] = m[j, i] = row[f"_m{i}_{j}"]
-        key = tuple(row[b] for b in by)
+        m[iu] = np.array(values[nb + 2 + k :], dtype=float)
+        m = m + np.triu(m, 1).T
+        key = tuple(values[:nb])
+        row = {"_n": values[nb], "_rows": values[nb + 1]}
         out[key] = Gram(float(row["_n"]), int(row["_rows"]), s, m)
     return out
 

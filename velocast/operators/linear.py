@@ -228,47 +228,81 @@ def _soft(x: np.ndarray, t: np.ndarray) -> np.ndarray:
     return np.sign(x) * np.maximum(np.abs(x) - t, 0.0)
 
 
-def elastic_net_path(prob: Standardized, penalties: np.ndarray, mixtures: np.ndarray, tol: float = 1e-13, max_sweeps: int = 5000) -> np.ndarray:
+def elastic_net_path(prob: Standardized, penalties: np.ndarray, mixtures: np.ndarray, tol: float = 1e-12, max_sweeps: int = 3000) -> np.ndarray:
     """Standardised slopes ``(K, p)`` for the K configurations ``(penalty, mixture)``."""
+    return elastic_net_paths([prob], penalties, mixtures, tol, max_sweeps)[0]
+
+
+def elastic_net_paths(
+    probs: list[Standardized], penalties: np.ndarray, mixtures: np.ndarray, tol: float = 1e-12, max_sweeps: int = 3000
+) -> np.ndarray:
+    """Standardised slopes ``(F, K, p)`` for F problems (folds) and K configurations.
+
+    Coordinate descent runs on all problems and configurations at once; each
+    configuration is then polished by an exact solve on its active set, kept
+    when the optimality conditions hold.
+    """
     lam = np.asarray(penalties, dtype=float)
     alpha = np.asarray(mixtures, dtype=float)
-    g, c, keep = prob.g, prob.c, prob.keep
-    p = len(c)
-    k = len(lam)
-    b = np.zeros((k, p))
-    l1 = lam * alpha
-    l2 = lam * (1.0 - alpha)
-    idx = [j for j in range(p) if keep[j]]
-    for _ in range(max_sweeps):
-        delta = 0.0
-        for j in idx:
-            r = c[j] - b @ g[:, j] + b[:, j] * g[j, j]
-            new = _soft(r, l1) / (g[j, j] + l2)
-            delta = max(delta, float(np.max(np.abs(new - b[:, j]))))
-            b[:, j] = new
+    nf, k = len(probs), len(lam)
+    p = len(probs[0].c)
+    g = np.stack([pr.g for pr in probs])  # (F, p, p)
+    c = np.stack([pr.c for pr in probs])  # (F, p)
+    keep = np.stack([pr.keep for pr in probs])  # (F, p)
+    l1 = (lam * alpha)[None, :]
+    l2 = (lam * (1.0 - alpha))[None, :]
+    b = np.zeros((nf, k, p))
+    diag = np.einsum("fjj->fj", g)
+    done = np.zeros((nf, k), dtype=bool)
+    sweeps = 0
+    while sweeps < max_sweeps and not done.all():
+        for _ in range(25):
+            delta = 0.0
+            for j in range(p):
+                gj = g[:, :, j]
+                r = c[:, j][:, None] - np.einsum("fkp,fp->fk", b, gj) + b[:, :, j] * diag[:, j][:, None]
+                denom = diag[:, j][:, None] + l2
+                new = np.where(keep[:, j][:, None], _soft(r, l1) / np.where(denom > 0, denom, 1.0), 0.0)
+                new = np.where(done, b[:, :, j], new)
+                delta = max(delta, float(np.max(np.abs(new - b[:, :, j]))))
+                b[:, :, j] = new
+            sweeps += 1
+            if delta < tol:
+                break
+        for f in range(nf):
+            idx = [j for j in range(p) if keep[f, j]]
+            for i in range(k):
+                if done[f, i]:
+                    continue
+                polished = _polish(g[f], c[f], b[f, i], idx, l1[0, i], l2[0, i])
+                if polished is not None:
+                    b[f, i] = polished
+                    done[f, i] = True
         if delta < tol:
             break
-    # exact polish on each configuration's active set
-    for i in range(k):
-        active = [j for j in idx if b[i, j] != 0.0]
-        if not active:
-            continue
-        sign = np.sign(b[i, active])
-        a = g[np.ix_(active, active)] + l2[i] * np.eye(len(active))
-        rhs = c[active] - l1[i] * sign
+    return b
+
+
+def _polish(g: np.ndarray, c: np.ndarray, b: np.ndarray, idx: list[int], l1: float, l2: float) -> np.ndarray | None:
+    """Exact solution on the active set and signs of ``b``, or None if it is not optimal."""
+    p = len(c)
+    active = [j for j in idx if b[j] != 0.0]
+    trial = np.zeros(p)
+    if active:
+        sign = np.sign(b[active])
+        a = g[np.ix_(active, active)] + l2 * np.eye(len(active))
         try:
-            sol = np.linalg.solve(a, rhs)
+            sol = np.linalg.solve(a, c[active] - l1 * sign)
         except np.linalg.LinAlgError:
-            continue
+            return None
         if np.any(np.sign(sol) != sign):
-            continue
-        trial = np.zeros(p)
+            return None
         trial[active] = sol
-        grad = c - g @ trial
-        inactive = [j for j in idx if j not in active]
-        if all(abs(grad[j]) <= l1[i] * (1 + 1e-9) + 1e-14 for j in inactive):
-            b[i] = trial
-    return b
+    grad = c - g @ trial
+    for j in idx:
+        if j not in active and abs(grad[j]) > l1 * (1 + 1e-9) + 1e-14:
+            return None
+    return trial
 
 
 def raw_scale(prob: Standardized, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
