@@ -105,3 +105,108 @@ def poisson_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = poisson_fit(spark, data_dir)
     rows = [(t, None if b is None else float(b)) for t, b in fit.estimates().items()]
     return spark.createDataFrame(rows, "term string, estimate double")
+
+
+def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training residuals of the least squares fit (no floor) by hour and working-day label."""
+    fit = linear_fit(spark, data_dir)
+    terms = basic_design()
+    fitted = fit.predictor([c for _, c in terms], guard=predictor_guard())
+    basic = basic_columns()
+    rows = training_table(spark, data_dir, drop_leaking=True).select(
+        basic["hour"].alias("hour"), basic["workingday"].alias("workingday"), (F.col("count") - fitted).alias("residual")
+    )
+    return rows.groupBy("hour", "workingday").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("residual").alias("mean_residual"),
+        F.sqrt(F.avg(F.col("residual") * F.col("residual"))).alias("rmse"),
+    )
+
+
+def forecast_system_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares forecast summed per system and day, with scored and unscored readings."""
+    fit = linear_fit(spark, data_dir)
+    terms = basic_design()
+    value = clamp_nonnegative(fit.predictor([c for _, c in terms], guard=predictor_guard()))
+    rows = scoring_table(spark, data_dir).select("system_id", F.to_date("datetime").alias("day"), value.alias("count"))
+    return rows.groupBy("system_id", "day").agg(
+        F.coalesce(F.sum("count"), F.lit(0.0)).alias("forecast"),
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("count").isNull()).alias("unscored"),
+    )
+
+
+# ---------------------------------------------------------------------------
+# One least squares model per system
+
+MAX_BROADCAST_MODELS = 100_000
+
+
+def per_system_fits(spark: SparkSession, data_dir: str) -> dict[tuple, tuple[LinearFit, dict]]:
+    """Least squares per system from one grouped aggregate, with the labels each system saw."""
+    from velocast.operators.features import dummy_terms
+    from velocast.operators.gram import cross_products
+    from velocast.operators.linear import ols_from_gram
+    from velocast.functions.columns import FACTOR_LEVELS
+
+    train = training_table(spark, data_dir, drop_leaking=True)
+    terms = basic_design()
+    grams = cross_products(train, terms, F.col("count").cast("double"), by=["system_id"])
+    names = [n for n, _ in terms]
+    out = {}
+    for key, g in grams.items():
+        fit = ols_from_gram(g, names, with_inference=False)
+        present: dict[str, list[str]] = {}
+        sums = dict(zip(names, g.s[: len(names)]))
+        for c, levels in FACTOR_LEVELS.items():
+            counts = {lv: sums[f"{c}{lv}"] for lv in levels[1:]}
+            counts[levels[0]] = g.n - sum(counts.values())
+            present[c] = [lv for lv in levels if counts[lv] > 0.5]
+        out[key] = (fit, present)
+    return out
+
+
+def per_system_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every system's least squares terms; NULL where a term is not estimable in that system."""
+    rows = []
+    for (system_id,), (fit, _) in per_system_fits(spark, data_dir).items():
+        for term, est in fit.estimates().items():
+            rows.append((int(system_id), term, None if est is None else float(est)))
+    return spark.createDataFrame(rows, "system_id bigint, term string, estimate double")
+
+
+def per_system_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every reading with its own system's least squares model, floored at zero.
+
+    The models form a table with one row per system, joined to the scoring
+    rows on ``system_id``; it is broadcast only when its row count is below
+    a fixed bound.
+    """
+    fits = per_system_fits(spark, data_dir)
+    terms = basic_design()
+    names = [n for n, _ in terms]
+    rows = []
+    for (system_id,), (fit, present) in fits.items():
+        coefs = [0.0 if b is None else float(b) for b in fit.coefficients]
+        rows.append((int(system_id), float(fit.intercept), coefs, present["season"], present["holiday"], present["workingday"], present["weather"]))
+    models = spark.createDataFrame(
+        rows,
+        "system_id bigint, intercept double, coefs array<double>, p_season array<string>, p_holiday array<string>, "
+        "p_workingday array<string>, p_weather array<string>",
+    )
+    if len(rows) <= MAX_BROADCAST_MODELS:
+        models = F.broadcast(models)
+    basic = basic_columns()
+    scoring = scoring_table(spark, data_dir).join(models, "system_id", "left")
+    value = F.col("intercept")
+    for i, (_, c) in enumerate(terms):
+        value = value + F.col("coefs")[i] * c
+    ok = F.col("intercept").isNotNull()
+    for c in predictor_guard():
+        ok = ok & c.isNotNull()
+    for c in ("season", "holiday", "workingday", "weather"):
+        ok = ok & F.array_contains(F.col(f"p_{c}"), basic[c])
+    return scoring.select(
+        "reading_id", "system_id", timestamp_text("datetime").alias("datetime"),
+        clamp_nonnegative(F.when(ok, value)).alias("count"),
+    )
