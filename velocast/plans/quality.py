@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.operators.validation import INVALID, SUPERSEDED, status_columns, training_rows
-from velocast.plans.common import classified_scoring, classified_training, materialize, run_folder
+from velocast.plans.common import (
+    SCORING_DISTINCT_SQL,
+    TRAINING_STATUS_SQL,
+    classified_scoring,
+    classified_training,
+    materialize,
+    run_folder,
+)
 from velocast.sources import tables
 
 
@@ -124,3 +131,76 @@ def station_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     flagged = joined.select("source", "station_id", issue.alias("issue"), "readings").where(F.col("issue").isNotNull())
     return flagged.groupBy("source", "station_id", "issue").agg(F.sum("readings").cast("bigint").alias("readings"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the quality jobs
+
+VALIDATE_TRAINING_READINGS_SQL = TRAINING_STATUS_SQL + """
+SELECT reading_id, station_id, datetime, status, reason FROM status
+"""
+
+VALIDATE_SCORING_READINGS_SQL = SCORING_DISTINCT_SQL + """
+, reasons AS (
+  SELECT *,
+    CASE WHEN (season IS NOT NULL AND season NOT BETWEEN 1 AND 4)
+           OR (holiday IS NOT NULL AND holiday NOT IN (0, 1))
+           OR (workingday IS NOT NULL AND workingday NOT IN (0, 1))
+           OR (weather IS NOT NULL AND weather NOT BETWEEN 1 AND 4) THEN 'bad_code'
+         WHEN season IS NULL OR holiday IS NULL OR workingday IS NULL OR weather IS NULL
+           OR temp IS NULL OR isnan(temp) OR atemp IS NULL OR isnan(atemp)
+           OR humidity IS NULL OR windspeed IS NULL OR isnan(windspeed) THEN 'missing_value'
+         WHEN humidity NOT BETWEEN 0 AND 100 OR windspeed < 0 THEN 'out_of_range'
+    END AS reason
+  FROM scoring
+)
+SELECT reading_id, station_id, datetime, CASE WHEN reason IS NULL THEN 'ok' ELSE 'invalid' END AS status, reason
+FROM reasons
+"""
+
+CURATED_TRAINING_READINGS_SQL = TRAINING_STATUS_SQL + """
+SELECT reading_id, station_id, system_id, datetime, season, holiday, workingday, weather, temp, atemp,
+       humidity, windspeed, casual, registered, "count", loaded_at
+FROM training_rows
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+WITH per_hour AS (
+  SELECT system_id, station_id, datetime, count(*) AS n_rows, count(DISTINCT reading_id) AS ids
+  FROM demand_train GROUP BY system_id, station_id, datetime
+)
+SELECT system_id, CAST(sum(n_rows) AS BIGINT) AS "rows", CAST(sum(n_rows) - sum(ids) AS BIGINT) AS repeats,
+       CAST(count(*) FILTER (WHERE ids > 1) AS BIGINT) AS revised_hours, CAST(sum(ids - 1) AS BIGINT) AS superseded
+FROM per_hour GROUP BY system_id
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH r AS (
+  SELECT system_id, CAST(date_trunc('month', datetime) AS DATE) AS month,
+         epoch_us(loaded_at) - epoch_us(datetime) AS delay_us
+  FROM demand_train
+  QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY loaded_at) = 1
+)
+SELECT system_id, month, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE delay_us > 172800000000) AS BIGINT) AS late,
+       count(*) FILTER (WHERE delay_us > 172800000000) / count(*) AS late_share,
+       CAST(floor(max(delay_us) / 3600000000) AS BIGINT) AS max_delay_hours
+FROM r GROUP BY system_id, month
+"""
+
+STATION_REFERENCE_CHECK_SQL = """
+WITH readings AS (
+  SELECT DISTINCT 'train' AS source, reading_id, station_id, system_id, CAST(datetime AS DATE) AS day FROM demand_train
+  UNION ALL
+  SELECT DISTINCT 'test' AS source, reading_id, station_id, system_id, CAST(datetime AS DATE) AS day FROM demand_test
+), flagged AS (
+  SELECT r.source, r.station_id,
+    CASE WHEN s.station_id IS NULL THEN 'unknown_station'
+         WHEN r.system_id <> s.system_id THEN 'system_mismatch'
+         WHEN r.day < s.opened_on OR (s.closed_on IS NOT NULL AND r.day > s.closed_on) THEN 'outside_service'
+    END AS issue
+  FROM readings r LEFT JOIN stations s ON r.station_id = s.station_id
+)
+SELECT source, station_id, issue, CAST(count(*) AS BIGINT) AS readings
+FROM flagged WHERE issue IS NOT NULL GROUP BY source, station_id, issue
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velocast.plans.common import training_table
+from velocast.plans.common import TRAINING_STATUS_SQL, training_table
 from velocast.sources import tables
 
 HOUR_OF = "make_timestamp_ntz(year(datetime), month(datetime), day(datetime), hour(datetime), 0, 0)"
@@ -97,3 +97,50 @@ def approx_heavy_stations(spark: SparkSession, data_dir: str, min_share: float =
     return per_station.where(F.col("readings") >= F.lit(min_share * n)).select(
         "station_id", "readings", (F.col("readings") / F.lit(float(max(n, 1)))).alias("share")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the station jobs
+
+SYSTEM_DAILY_TOTALS_SQL = TRAINING_STATUS_SQL + """
+SELECT system_id, CAST(datetime AS DATE) AS day, CAST(sum("count") AS BIGINT) AS rentals,
+       CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT station_id) AS BIGINT) AS stations
+FROM training_rows GROUP BY 1, 2
+"""
+
+STATION_HOUR_PROFILE_SQL = TRAINING_STATUS_SQL + """
+SELECT station_id, CAST(hour(datetime) AS INT) AS hour, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum("count") AS BIGINT) AS total, sum("count") / count(*) AS mean_count
+FROM training_rows GROUP BY 1, 2
+"""
+
+TOP_STATIONS_BY_SYSTEM_SQL = TRAINING_STATUS_SQL + """
+, totals AS (SELECT system_id, station_id, CAST(sum("count") AS BIGINT) AS total FROM training_rows GROUP BY 1, 2)
+, top_ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY system_id ORDER BY total DESC, station_id) AS INT) AS rank FROM totals
+)
+SELECT r.system_id, r.rank, r.station_id, regexp_replace(s.station_name, '^\\s+|\\s+$', '', 'g') AS station_name, r.total
+FROM top_ranked r LEFT JOIN stations s ON r.station_id = s.station_id
+WHERE r.rank <= 10
+"""
+
+STATION_COVERAGE_GAPS_SQL = """
+WITH hours AS (
+  SELECT DISTINCT station_id, date_trunc('hour', datetime) AS hour FROM (
+    SELECT station_id, datetime FROM demand_train UNION ALL SELECT station_id, datetime FROM demand_test)
+), gaps AS (
+  SELECT station_id, hour, date_diff('hour', lag(hour) OVER (PARTITION BY station_id ORDER BY hour), hour) - 1 AS gap
+  FROM hours
+)
+SELECT station_id, min(hour) AS first_hour, max(hour) AS last_hour, CAST(count(*) AS BIGINT) AS hours,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM gaps GROUP BY station_id
+"""
+
+APPROX_HEAVY_STATIONS_SQL = """
+WITH per_station AS (
+  SELECT station_id, count(DISTINCT reading_id) AS readings FROM demand_train GROUP BY station_id
+), total AS (SELECT sum(readings) AS n FROM per_station)
+SELECT station_id, CAST(readings AS BIGINT) AS readings, readings / n AS share
+FROM per_station, total WHERE readings >= 0.001 * n
+"""
