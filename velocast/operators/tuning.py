@@ -146,6 +146,71 @@ def score_linear_candidates(
     return combine_partials(partial)
 
 
+def _accumulate(acc: dict, key: str, y: np.ndarray, p: np.ndarray) -> None:
+    """Add the partial metric sums of predictions ``p`` (rows x K) against ``y``."""
+    r = y[:, None] - p
+    k = p.shape[1]
+    stats = [
+        np.full(k, len(y), dtype=float), np.abs(r).sum(0), (r * r).sum(0), np.full(k, y.sum()),
+        np.full(k, (y * y).sum()), p.sum(0), (p * p).sum(0), (y[:, None] * p).sum(0),
+        np.full(k, y.min()), np.full(k, y.max()), p.min(0), p.max(0),
+    ]
+    if key in acc:
+        old = acc[key]
+        merged = [old[i] + stats[i] for i in range(8)]
+        merged += [np.minimum(old[8], stats[8]), np.maximum(old[9], stats[9])]
+        merged += [np.minimum(old[10], stats[10]), np.maximum(old[11], stats[11])]
+        acc[key] = merged
+    else:
+        acc[key] = stats
+
+
+def _emit(acc: dict, ids_of) -> Iterator[pd.DataFrame]:
+    names = ["n", "sum_abs", "sum_sq", "sum_y", "sum_yy", "sum_p", "sum_pp", "sum_yp", "min_y", "max_y", "min_p", "max_p"]
+    for key, st in acc.items():
+        k = len(st[0])
+        frame = {"key": [key] * k, "config": ids_of(key)}
+        for name, v in zip(names, st):
+            frame[name] = v.astype(np.int64) if name == "n" else v
+        yield pd.DataFrame(frame)
+
+
+def score_lookup_candidates(
+    spark: SparkSession,
+    df: DataFrame,
+    key_cols: list[str],
+    index_col: str,
+    y_col: str,
+    tables: dict[tuple, tuple[np.ndarray, np.ndarray]],
+) -> DataFrame:
+    """Partial metric sums of candidates whose prediction is a table lookup.
+
+    ``tables[key] = (values (L, K), config ids (K,))``: row ``i`` of the table
+    holds the K candidates' predictions for index ``i`` (a tree leaf).  The
+    tables are broadcast; their size is bounded by the tree size, not the data.
+    """
+    shared = spark.sparkContext.broadcast({key_text(k): (np.asarray(v, dtype=float), np.asarray(ids, dtype=np.int32)) for k, (v, ids) in tables.items()})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lookup = shared.value
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key_cols].astype(str).agg("|".join, axis=1) if len(key_cols) > 1 else pdf[key_cols[0]].astype(str)
+            for key, idx in keys.groupby(keys).groups.items():
+                if key not in lookup:
+                    continue
+                values, _ = lookup[key]
+                part = pdf.loc[idx]
+                leaf = part[index_col].to_numpy(dtype=np.int64)
+                _accumulate(acc, key, part[y_col].to_numpy(dtype=float), values[leaf])
+        yield from _emit(acc, lambda key: lookup[key][1])
+
+    partial = df.where(F.col(y_col).isNotNull()).select(*key_cols, index_col, y_col).mapInPandas(run, PARTIAL_SCHEMA)
+    return combine_partials(partial)
+
+
 def combine_partials(partial: DataFrame) -> DataFrame:
     return partial.groupBy("key", "config").agg(
         F.sum("n").alias("n"),
