@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_result
-from velocast.plans import profiles, quality, recipes, stations
+from velocast.plans import profiles, quality, recipes, stations, tables
 
 CASES = {
     "validate_training_readings": (quality.validate_training_readings, quality.VALIDATE_TRAINING_READINGS_SQL),
@@ -33,6 +33,7 @@ CASES = {
     "top_stations_by_system": (stations.top_stations_by_system, stations.TOP_STATIONS_BY_SYSTEM_SQL),
     "station_coverage_gaps": (stations.station_coverage_gaps, stations.STATION_COVERAGE_GAPS_SQL),
     "approx_heavy_stations": (stations.approx_heavy_stations, stations.APPROX_HEAVY_STATIONS_SQL),
+    "merge_late_revisions": (tables.merge_late_revisions, tables.MERGE_LATE_REVISIONS_SQL),
 }
 
 
