@@ -52,3 +52,14 @@ def test_upsert_predictions_keeps_one_row_per_reading_and_model(spark, sf0001):
     distinct_ids = src.demand_test(spark, sf0001).select("reading_id").distinct().count()
     assert per_model == {"linear": distinct_ids, "poisson": distinct_ids}
     assert out.select("reading_id", "model").distinct().count() == out.count()
+
+
+def test_resumed_grid_equals_uninterrupted_grid(spark, sf0001):
+    from velocast.plans import penalized, resumable
+
+    folder = tempfile.mkdtemp(prefix="velocast-grid-")
+    assert resumable.run_grid_units(spark, sf0001, folder, v=5, levels=3, units_per_pass=7, stop_after=11) is None
+    assert len(resumable.unit_store(spark, folder).committed()) == 11
+    resumed = resumable.run_grid_units(spark, sf0001, folder, v=5, levels=3, units_per_pass=7)
+    assert len(resumable.unit_store(spark, folder).committed()) == 5 * 9
+    assert_same_rows(resumed, penalized.cv_elastic_net_grid(spark, sf0001, v=5, levels=3).toPandas())

@@ -1,9 +1,10 @@
 """A merge-on-read table keyed by a set of columns, kept in the shared folder.
 
-Upserts write rows into an attempt folder partitioned by batch id, then
-commit each batch with an empty marker file whose name carries the commit
-sequence, the batch id and the attempt.  A reader takes, for every batch, the
-rows of its latest committed attempt and reduces all of them by key.  That
+Upserts write rows, tagged with their batch id, into a new attempt folder,
+then commit each batch with an empty marker file whose name carries the
+commit sequence, the batch id and the attempt.  A reader takes, for every
+batch, the rows of its latest committed attempt (a join with the commit list,
+which is one row per commit and broadcast) and reduces all of them by key.  That
 gives the properties the table jobs need on any shared file store:
 
 * an upsert that stops halfway leaves no marker and is invisible;
@@ -54,20 +55,13 @@ class KeyedStore:
         """Batch id -> (commit sequence, attempt) of its latest commit."""
         return {batch: (seq, attempt) for seq, batch, attempt in self._markers()}
 
-    def write_batches(
-        self, rows: DataFrame, order: Sequence[str], stop_after: int | None = None, spread: Sequence[str] = ()
-    ) -> int:
+    def write_batches(self, rows: DataFrame, order: Sequence[str], stop_after: int | None = None) -> int:
         """Write ``rows`` (with a ``_batch`` column) in one job, then commit the
         batches of ``order`` one by one; stop after ``stop_after`` commits.
 
-        With ``spread`` columns the rows are range-partitioned on the batch and
-        those columns first: each task writes a few neighbouring batches (few
-        files), and a batch too large for one task is split on ``spread``.
         Returns the number of batches committed."""
         attempt = uuid.uuid4().hex[:12]
-        if spread:
-            rows = rows.repartitionByRange(BATCH, *spread)
-        rows.write.mode("errorifexists").partitionBy(BATCH).parquet(f"{self.root}/batches/{attempt}")
+        rows.write.mode("errorifexists").parquet(f"{self.root}/batches/{attempt}")
         markers = self._markers()
         seq = markers[-1][0] + 1 if markers else 0
         done = 0
@@ -92,17 +86,10 @@ class KeyedStore:
             [(batch, attempt, seq) for batch, (seq, attempt) in live.items()],
             f"{BATCH} string, _attempt string, _seq long",
         )
-        parts = []
-        for attempt in sorted({a for _, a in live.values()}):
-            folder = f"{self.root}/batches/{attempt}"
-            wanted = [b for b, (_, a) in live.items() if a == attempt]
-            part = (
-                self.spark.read.option("basePath", folder).parquet(folder)
-                .withColumn(BATCH, F.col(BATCH).cast("string"))
-                .where(F.col(BATCH).isin(wanted))
-                .withColumn("_attempt", F.lit(attempt))
-            )
-            parts.append(part)
+        parts = [
+            self.spark.read.parquet(f"{self.root}/batches/{attempt}").withColumn("_attempt", F.lit(attempt))
+            for attempt in sorted({a for _, a in live.values()})
+        ]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)

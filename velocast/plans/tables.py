@@ -64,7 +64,7 @@ def merge_by_load_date(train: DataFrame, store: KeyedStore, stop_after: int | No
     dates = [r[0] for r in pending.select(BATCH).distinct().orderBy(BATCH).collect()]
     if not dates:
         return 0
-    return store.write_batches(batch_versions(pending, [BATCH]), dates, stop_after, spread=CURRENT_KEY)
+    return store.write_batches(batch_versions(pending, [BATCH]), dates, stop_after)
 
 
 def merge_late_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
