@@ -4,15 +4,21 @@ Linear models with a handful of predictors are fitted from the sums
 ``n, sum(x), sum(x x')`` of the design ``[x_1..x_p, y]``.  Those sums are one
 Spark aggregate (partial aggregation on every executor, a tiny final merge),
 optionally grouped by a key such as the fold or the system; only the
-``(p+1) x (p+1)`` matrices reach the driver, never rows.  Per-fold sums give
+``(p+1) x (p+1)`` matrices reach the driver, never rows.  Each task forms its
+partial matrices with NumPy over Arrow batches (one matrix product per
+batch instead of ``p^2/2`` separate sum expressions per row).  Per-fold sums give
 every fold's training statistics as *total minus fold*.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,39 +61,65 @@ def cross_products(
 ) -> dict[tuple, Gram]:
     """Sums of ``w``, ``w*a_i`` and ``w*a_i*a_j`` for ``a = [terms..., label]``.
 
-    Rows with a NULL term or label are skipped.  Returns one ``Gram`` per
-    value of the ``by`` columns (key ``()`` without grouping).  The number of
-    groups must be small: it is the number of folds or systems.
+    Rows with a NULL term or label are skipped.  Every task turns its Arrow
+    batches into one ``a' W a`` matrix per group with NumPy; the partial sums
+    (one row per task and group) are then added by a Spark aggregate, so only
+    one row per group reaches the driver.  Returns one ``Gram`` per value of
+    the ``by`` columns (key ``()`` without grouping); the number of groups
+    must be small: it is the number of folds or systems.
     """
     by = by or []
     cols = _design(terms, label)
     k = len(cols)
-    names = [f"_a{i}" for i in range(k)]
     complete = F.lit(True)
     for c in cols:
         complete = complete & c.isNotNull()
     w = weight if weight is not None else F.lit(1.0)
-    base = df.where(complete).select(*by, w.cast("double").alias("_w"), *[c.cast("double").alias(n) for c, n in zip(cols, names)])
-    # aggregate expressions as SQL text: one gateway call each instead of a Column tree
-    exprs = ["sum(_w) AS _n", "count(1) AS _rows"]
-    exprs += [f"sum(_w * _a{i}) AS _s{i}" for i in range(k)]
-    exprs += [f"sum(_w * _a{i} * _a{j}) AS _m{i}_{j}" for i in range(k) for j in range(i, k)]
-    aggs = [F.expr(e) for e in exprs]
-    grouped = base.groupBy(*by).agg(*aggs) if by else base.agg(*aggs)
-    out: dict[tuple, Gram] = {}
+    base = df.where(complete).select(
+        *by, w.cast("double").alias("_w"), F.array(*[c.cast("double") for c in cols]).alias("_a")
+    )
+    key_fields = [f for f in base.schema.fields if f.name in by]
+    key_ddl = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in key_fields)
+    schema = key_ddl + "_n double, _rows long, _s array<double>, _m array<double>"
     iu = np.triu_indices(k)
+
+    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[tuple, list] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = [((), pdf)] if not by else pdf.groupby(by, sort=False, dropna=False)
+            for key, part in groups:
+                key = key if isinstance(key, tuple) else (key,)
+                a = np.stack(part["_a"].to_numpy()).astype(float, copy=False)
+                wv = part["_w"].to_numpy(dtype=float)
+                aw = a * wv[:, None]
+                stats = [wv.sum(), len(wv), aw.sum(0), (aw.T @ a)[iu]]
+                if key in acc:
+                    acc[key] = [x + y for x, y in zip(acc[key], stats)]
+                else:
+                    acc[key] = stats
+        for key, (n, rows, s1, m1) in acc.items():
+            out = {b: [v] for b, v in zip(by, key)}
+            out.update({"_n": [float(n)], "_rows": [int(rows)], "_s": [s1.tolist()], "_m": [m1.tolist()]})
+            yield pd.DataFrame(out)
+
+    part = base.mapInPandas(partials, schema)
+    # the partials, one vector per task and group, are added by one vector-sum aggregate
+    packed = F.concat(F.array(F.col("_n"), F.col("_rows").cast("double")), F.col("_s"), F.col("_m"))
+    vec = part.select(*by, array_to_vector(packed).alias("_v"))
+    total_vec = Summarizer.sum(F.col("_v")).alias("_v")
+    grouped = vec.groupBy(*by).agg(total_vec) if by else vec.agg(total_vec)
+    out: dict[tuple, Gram] = {}
     nb = len(by)
     for row in grouped.collect():
-        values = list(row)
-        if values[nb + 1] == 0:
+        v = row["_v"].toArray()
+        if not v[1]:
             continue
-        s = np.array(values[nb + 2 : nb + 2 + k], dtype=float)
         m = np.zeros((k, k))
-        m[iu] = np.array(values[nb + 2 + k :], dtype=float)
+        m[iu] = v[2 + k :]
         m = m + np.triu(m, 1).T
-        key = tuple(values[:nb])
-        row = {"_n": values[nb], "_rows": values[nb + 1]}
-        out[key] = Gram(float(row["_n"]), int(row["_rows"]), s, m)
+        out[tuple(row[:nb])] = Gram(float(v[0]), int(round(v[1])), v[2 : 2 + k].copy(), m)
     return out
 
 

@@ -171,12 +171,17 @@ def poisson_irls(
     for j in range(len(names)):
         if j not in kept:
             current.coefficients[j] = None
-    for _ in range(max_iter):
-        eta = F.lit(float(current.intercept))
-        for b, c in zip(current.coefficients, cols):
-            if b:
-                eta = eta + F.lit(float(b)) * c
-        mu = F.exp(eta)
+    for step in range(max_iter):
+        if step == 0:
+            # the usual GLM start, mu = y + 0.1: one Newton step from it lands close to the optimum
+            mu = label + F.lit(0.1)
+            eta = F.log(mu)
+        else:
+            eta = F.lit(float(current.intercept))
+            for b, c in zip(current.coefficients, cols):
+                if b:
+                    eta = eta + F.lit(float(b)) * c
+            mu = F.exp(eta)
         z = eta + (label - mu) / mu
         g = cross_products(rows, [(n, c) for j, (n, c) in enumerate(terms) if j in kept], z, weight=mu)[()]
         sub = ols_from_gram(g, [names[j] for j in kept], with_inference=False)
@@ -188,7 +193,7 @@ def poisson_irls(
             if a is not None and b is not None:
                 change = max(change, abs(a - b))
         current = LinearFit(names, sub.intercept, new_coefs, n=base.n)
-        if change < tol * (1.0 + abs(current.intercept)):
+        if step > 0 and change < tol * (1.0 + abs(current.intercept)):
             break
     return current
 
