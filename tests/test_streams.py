@@ -82,3 +82,16 @@ def test_replayed_epoch_changes_nothing(spark, sf0001):
     rows = spark.read.parquet(os.path.join(sf0001, "demand_train.parquet"))
     store.write_batches(tables.batch_versions(rows.withColumn("_batch", F.lit(last)), ["_batch"]), [last])
     assert_same_rows(store.read().select(*tables.CURRENT_COLUMNS), before)
+
+
+def test_compaction_keeps_results(spark, pieces, odd, monkeypatch):
+    # compact after every second micro-batch so the six pieces cross several snapshots
+    monkeypatch.setattr(st, "COMPACT_EVERY", 2)
+    store = two_runs(spark, pieces, st.upsert_current_stream)
+    assert any(b.startswith("snapshot-") for _, b, _ in store._markers())
+    assert_same_rows(store.read().select(*tables.CURRENT_COLUMNS), duckdb_result(odd, tables.MERGE_LATE_REVISIONS_SQL))
+    out = two_runs(spark, pieces, st.hourly_totals_stream)
+    assert_same_rows(out, duckdb_result(odd, st.STREAM_HOURLY_SYSTEM_TOTALS_SQL))
+    vstore = two_runs(spark, pieces, st.validation_stream)
+    status = st.status_columns(st.classify_training(vstore.read()))
+    assert_same_rows(status, duckdb_result(odd, quality.VALIDATE_TRAINING_READINGS_SQL))

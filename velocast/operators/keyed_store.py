@@ -16,6 +16,10 @@ gives the properties the table jobs need on any shared file store:
 
 How rows with the same key are reduced is the caller's choice: the latest
 version by an ordering, or the row of the latest commit (``_seq``).
+
+``compact`` folds everything committed so far into one snapshot batch (rows
+combined by key, same shape as stored rows), so readers of a long-running
+stream scan one snapshot plus the batches after it, not every epoch.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 
 BATCH = "_batch"
 _SEP = "__"
+_SNAPSHOT = "snapshot-"
 
 
 class KeyedStore:
@@ -52,8 +57,27 @@ class KeyedStore:
         return sorted(out)
 
     def committed(self) -> dict[str, tuple[int, str]]:
-        """Batch id -> (commit sequence, attempt) of its latest commit."""
-        return {batch: (seq, attempt) for seq, batch, attempt in self._markers()}
+        """Batch id -> (commit sequence, attempt) of its latest commit, snapshots left out."""
+        return {batch: (seq, attempt) for seq, batch, attempt in self._markers() if not batch.startswith(_SNAPSHOT)}
+
+    def _live(self) -> dict[str, tuple[int, str]]:
+        """The batches a reader needs: the latest snapshot and the commits after what it covers."""
+        markers = self._markers()
+        snapshots = [m for m in markers if m[1].startswith(_SNAPSHOT)]
+        if snapshots:
+            covered = int(snapshots[-1][1][len(_SNAPSHOT) :])
+            markers = [m for m in markers if m[0] > covered]
+        return {batch: (seq, attempt) for seq, batch, attempt in markers}
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Fold every live batch into one snapshot; ``combine`` reduces stored rows by
+        key and keeps their shape, so later batches still reduce with the snapshot."""
+        markers = self._markers()
+        if not markers:
+            return
+        covered = markers[-1][0]
+        rows = combine(self.rows()).drop(BATCH, "_seq")
+        self.upsert(f"{_SNAPSHOT}{covered:010d}", rows)
 
     def write_batches(self, rows: DataFrame, order: Sequence[str], stop_after: int | None = None) -> int:
         """Write ``rows`` (with a ``_batch`` column) in one job, then commit the
@@ -79,7 +103,7 @@ class KeyedStore:
 
     def rows(self) -> DataFrame | None:
         """The rows of every batch's latest committed attempt, with its ``_seq``."""
-        live = self.committed()
+        live = self._live()
         if not live:
             return None
         commits = self.spark.createDataFrame(

@@ -33,13 +33,18 @@ def batch_versions(batch: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
-def reduce_current(rows: DataFrame) -> DataFrame:
-    """Current reading per station-hour over all merged batches; versions counts distinct ids."""
-    g = rows.groupBy(*CURRENT_KEY).agg(
+def combine_current(rows: DataFrame) -> DataFrame:
+    """Stored current-reading rows combined by station-hour, keeping their shape:
+    the latest reading and the union of reading ids seen."""
+    return rows.groupBy(*CURRENT_KEY).agg(
         F.max_by(F.col("latest"), F.struct(F.col("latest.loaded_at"), F.col("latest.reading_id"))).alias("latest"),
         F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"),
     )
-    return g.select(
+
+
+def reduce_current(rows: DataFrame) -> DataFrame:
+    """Current reading per station-hour over all merged batches; versions counts distinct ids."""
+    return combine_current(rows).select(
         *CURRENT_KEY, "latest.reading_id", "latest.count", "latest.loaded_at",
         F.size("ids").cast("bigint").alias("versions"),
     )

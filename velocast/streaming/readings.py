@@ -29,12 +29,14 @@ from velocast.operators.keyed_store import BATCH, KeyedStore
 from velocast.operators.validation import classify_training, status_columns, training_reason, training_rows
 from velocast.plans.common import run_folder
 from velocast.plans.forecasts import basic_design, linear_fit, prediction_rows, predictor_guard
-from velocast.plans.tables import CURRENT_COLUMNS, batch_versions, current_store
+from velocast.plans.tables import CURRENT_COLUMNS, batch_versions, combine_current, current_store
 from velocast.sources.schemas import DEMAND_TEST, DEMAND_TRAIN
 from velocast.sources.tables import table_path
 from velocast.functions.columns import clamp_nonnegative
 
 LATE_AFTER_HOURS = 48
+# micro-batches between compactions of a keyed table (each adds one attempt folder)
+COMPACT_EVERY = 50
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -71,6 +73,10 @@ def epoch_batch(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
+def compact_due(epoch_id: int) -> bool:
+    return (epoch_id + 1) % COMPACT_EVERY == 0
+
+
 # ---------------------------------------------------------------------------
 # Appends: each reading once
 
@@ -128,6 +134,8 @@ def upsert_current_stream(spark: SparkSession, source: DataFrame, folder: str) -
     def merge(batch: DataFrame, epoch_id: int) -> None:
         name = epoch_batch(epoch_id)
         store.write_batches(batch_versions(batch.withColumn(BATCH, F.lit(name)), [BATCH]), [name])
+        if compact_due(epoch_id):
+            store.compact(combine_current)
 
     run_until_caught_up(source.writeStream.foreachBatch(merge), os.path.join(folder, "checkpoint"))
     return store
@@ -140,9 +148,14 @@ def stream_upsert_current_readings(spark: SparkSession, data_dir: str, out_dir:
     return upsert_current_stream(spark, source, folder).read().select(*CURRENT_COLUMNS)
 
 
+def distinct_readings(rows: DataFrame) -> DataFrame:
+    """One row per reading id (copies are identical, any one is kept)."""
+    return rows.dropDuplicates(["reading_id"])
+
+
 def readings_store(spark: SparkSession, root: str) -> KeyedStore:
-    """Distinct labelled readings keyed by reading id (copies are identical, any one is kept)."""
-    return KeyedStore(spark, root, lambda rows: rows.dropDuplicates(["reading_id"]).drop(BATCH, "_seq"))
+    """Distinct labelled readings keyed by reading id."""
+    return KeyedStore(spark, root, lambda rows: distinct_readings(rows).drop(BATCH, "_seq"))
 
 
 def validation_stream(spark: SparkSession, source: DataFrame, folder: str) -> KeyedStore:
@@ -158,6 +171,8 @@ def validation_stream(spark: SparkSession, source: DataFrame, folder: str) -> Ke
             "overwrite"
         ).parquet(os.path.join(quarantine, name))
         store.upsert(name, distinct)
+        if compact_due(epoch_id):
+            store.compact(distinct_readings)
 
     run_until_caught_up(source.writeStream.foreachBatch(validate), os.path.join(folder, "checkpoint"))
     return store
@@ -214,11 +229,21 @@ def hourly_totals_stream(spark: SparkSession, source: DataFrame, folder: str, li
             kept.upsert(name, latest)
         finally:
             rows.unpersist()
+        if compact_due(epoch_id):
+            kept.compact(latest_per_station_hour)
+            late.compact(distinct_readings)
 
     run_until_caught_up(source.writeStream.foreachBatch(merge), os.path.join(folder, "checkpoint"))
     return hourly_totals(kept, late)
 
 
+def latest_per_station_hour(rows: DataFrame) -> DataFrame:
+    """Kept rows combined by station-hour: the on-time reading with the largest (loaded_at, reading_id)."""
+    return rows.groupBy("system_id", "hour", "station_id", "datetime").agg(
+        F.max_by("v", F.struct("v.loaded_at", "v.reading_id")).alias("v")
+    )
+
+
 def hourly_totals(kept: KeyedStore, late: KeyedStore) -> DataFrame:
     spark = kept.spark
     kept_rows = kept.rows()
@@ -229,9 +254,7 @@ def hourly_totals(kept: KeyedStore, late: KeyedStore) -> DataFrame:
             [], "system_id long, hour timestamp_ntz, station_id long, datetime timestamp_ntz, "
             "v struct<count:int, reading_id:long, loaded_at:timestamp_ntz>"
         )
-    current = kept_rows.groupBy(*key, "station_id", "datetime").agg(
-        F.max_by("v", F.struct("v.loaded_at", "v.reading_id")).alias("v")
-    )
+    current = latest_per_station_hour(kept_rows)
     totals = current.groupBy(*key).agg(
         F.coalesce(F.sum("v.count"), F.lit(0)).cast("bigint").alias("rentals"),
         F.count(F.lit(1)).alias("readings"),
