@@ -57,3 +57,20 @@ def test_trees_beat_least_squares_held_out(spark, sf001):
     tree = trees.cv_tree_grid(spark, sf001).where(F.col("metric") == "rmse").agg(F.min("mean")).first()[0]
     # the hour of day enters the linear model as one slope; trees can follow the rush-hour peaks
     assert tree < linear["rmse"]
+
+
+def test_bart_explains_held_out_variance(spark, sf0001):
+    from velocast.operators.bart import Settings
+    from velocast.plans import bart
+
+    # small chains keep the test fast; the held-out fit must still be far better than the mean
+    settings = Settings(trees=20, burn=20, keep=20, thin=1)
+    metrics = {r["metric"]: r["mean"] for r in bart.cv_bart_metrics(spark, sf0001, settings=settings).collect()}
+    assert metrics["rsq"] > 0.3
+
+
+def test_forest_forecasts_every_reading_with_positive_counts(spark, sf0001):
+    out = trees.forecast_forest(spark, sf0001, trees=10, depth=4)
+    test_ids = spark.read.parquet(f"{sf0001}/demand_test.parquet").select("reading_id").distinct().count()
+    assert out.count() == test_ids == out.select("reading_id").distinct().count()
+    assert out.where(F.col("count") <= 0).count() == 0
