@@ -63,3 +63,21 @@ def test_resumed_grid_equals_uninterrupted_grid(spark, sf0001):
     resumed = resumable.run_grid_units(spark, sf0001, folder, v=5, levels=3, units_per_pass=7)
     assert len(resumable.unit_store(spark, folder).committed()) == 5 * 9
     assert_same_rows(resumed, penalized.cv_elastic_net_grid(spark, sf0001, v=5, levels=3).toPandas())
+
+
+def test_snapshot_across_marker_blocks(spark, monkeypatch):
+    from velocast.operators import keyed_store
+
+    # two commits per marker folder, so a handful of upserts spans several folders
+    monkeypatch.setattr(keyed_store, "_BLOCK", 2)
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="velocast-store-"), tables.reduce_latest_merge)
+    schema = "reading_id long, model string, datetime string, count double"
+    for i in range(5):
+        store.upsert(f"run{i}", spark.createDataFrame([(i % 3, "linear", "2024-01-01 00:00:00", float(i))], schema))
+    store.compact(tables.reduce_latest_merge)
+    store.upsert("run5", spark.createDataFrame([(0, "linear", "2024-01-01 00:00:00", 50.0)], schema))
+    live = store._live()
+    assert set(live) == {"snapshot-0000000004", "run5"}
+    got = {r["reading_id"]: r["count"] for r in store.read().collect()}
+    assert got == {0: 50.0, 1: 4.0, 2: 2.0}
+    assert set(store.committed()) == {f"run{i}" for i in range(6)}

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 BATCH = "_batch"
 _SEP = "__"
 _SNAPSHOT = "snapshot-"
+_BLOCK = 1000
 
 
 class KeyedStore:
@@ -46,36 +47,56 @@ class KeyedStore:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _markers(self) -> list[tuple[int, str, str]]:
-        folder = self._path(f"{self.root}/commits")
+    def _list(self, rel: str) -> list[str]:
+        folder = self._path(f"{self.root}/{rel}")
         if not self._fs.exists(folder):
             return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(folder))
+
+    def _markers(self, from_seq: int = 0) -> list[tuple[int, str, str]]:
+        """Commit markers with sequence >= ``from_seq``; markers sit in folders of
+        ``_BLOCK`` sequences, so a reader after a snapshot lists only recent blocks."""
         out = []
-        for status in self._fs.listStatus(folder):
-            seq, batch, attempt = status.getPath().getName().split(_SEP)
-            out.append((int(seq), batch, attempt))
+        for block in self._list("commits"):
+            if (int(block) + 1) * _BLOCK <= from_seq:
+                continue
+            for name in self._list(f"commits/{block}"):
+                seq, batch, attempt = name.split(_SEP)
+                if int(seq) >= from_seq:
+                    out.append((int(seq), batch, attempt))
         return sorted(out)
 
+    def _next_seq(self) -> int:
+        blocks = self._list("commits")
+        if not blocks:
+            return 0
+        names = self._list(f"commits/{blocks[-1]}")
+        return max(int(n.split(_SEP)[0]) for n in names) + 1 if names else int(blocks[-1]) * _BLOCK
+
+    def _commit(self, seq: int, batch: str, attempt: str) -> None:
+        name = f"{seq:010d}{_SEP}{batch}{_SEP}{attempt}"
+        self._fs.create(self._path(f"{self.root}/commits/{seq // _BLOCK:07d}/{name}"), False).close()
+        if batch.startswith(_SNAPSHOT):
+            self._fs.create(self._path(f"{self.root}/snapshots/{name}"), False).close()
+
     def committed(self) -> dict[str, tuple[int, str]]:
         """Batch id -> (commit sequence, attempt) of its latest commit, snapshots left out."""
         return {batch: (seq, attempt) for seq, batch, attempt in self._markers() if not batch.startswith(_SNAPSHOT)}
 
     def _live(self) -> dict[str, tuple[int, str]]:
         """The batches a reader needs: the latest snapshot and the commits after what it covers."""
-        markers = self._markers()
-        snapshots = [m for m in markers if m[1].startswith(_SNAPSHOT)]
+        snapshots = self._list("snapshots")
+        covered = -1
         if snapshots:
-            covered = int(snapshots[-1][1][len(_SNAPSHOT) :])
-            markers = [m for m in markers if m[0] > covered]
-        return {batch: (seq, attempt) for seq, batch, attempt in markers}
+            covered = int(snapshots[-1].split(_SEP)[1][len(_SNAPSHOT) :])
+        return {batch: (seq, attempt) for seq, batch, attempt in self._markers(covered + 1)}
 
     def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold every live batch into one snapshot; ``combine`` reduces stored rows by
         key and keeps their shape, so later batches still reduce with the snapshot."""
-        markers = self._markers()
-        if not markers:
+        covered = self._next_seq() - 1
+        if covered < 0:
             return
-        covered = markers[-1][0]
         rows = combine(self.rows()).drop(BATCH, "_seq")
         self.upsert(f"{_SNAPSHOT}{covered:010d}", rows)
 
@@ -86,13 +107,12 @@ class KeyedStore:
         Returns the number of batches committed."""
         attempt = uuid.uuid4().hex[:12]
         rows.write.mode("errorifexists").parquet(f"{self.root}/batches/{attempt}")
-        markers = self._markers()
-        seq = markers[-1][0] + 1 if markers else 0
+        seq = self._next_seq()
         done = 0
         for batch in order:
             if stop_after is not None and done >= stop_after:
                 break
-            self._fs.create(self._path(f"{self.root}/commits/{seq:010d}{_SEP}{batch}{_SEP}{attempt}"), False).close()
+            self._commit(seq, batch, attempt)
             seq += 1
             done += 1
         return done
