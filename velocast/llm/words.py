@@ -133,25 +133,28 @@ def _segments(data: np.ndarray) -> Iterator[tuple[int, int]]:
         at = stop
 
 
-def word_blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
-    """The words of a text column in blocks of whole documents.
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Whole texts of up to SEGMENT_BYTES together, or one longer text: first row, bytes, offsets.
 
-    A block holds documents of up to SEGMENT_BYTES together, or one longer
-    document, so memory follows the longest document and not the batch.
+    Memory so follows the longest text and not the batch.
     """
     data, offsets = _flat(texts)
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SEGMENT_BYTES, "right")) - 1)
-        own = offsets[first : last + 1] - offsets[first]
-        part = data[offsets[first] : offsets[last]]
+        yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        first = last
+
+
+def word_blocks(texts: pa.Array, fold_case: bool = False) -> Iterator[Words]:
+    """The words of a text column, block by block; with ``fold_case`` A to Z hash as a to z."""
+    for first, part, own in text_blocks(texts):
         found = [
             tuple(x + (at if i < 2 else np.uint64(0)) for i, x in enumerate(_segment(part[at:stop], own[(own >= at) & (own < stop)] - at, fold_case)))
             for at, stop in _segments(part)
         ]
         start, end, hashes = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
         yield Words(first, part, own, np.searchsorted(start, own), start, end, hashes)
-        first = last
 
 
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
