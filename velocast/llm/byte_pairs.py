@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from velocast.llm.pretokens import PATTERN, Splitter, chunks, text_groups
@@ -84,8 +85,8 @@ class Encoder:
         return out
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_offsets: bool = False) -> DataFrame:
-    """Add ``ids`` and, if asked, ``offsets`` to ``doc_id``.
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_offsets: bool = False, keep_text: bool = False) -> DataFrame:
+    """Add ``ids`` and, if asked, ``offsets`` to ``doc_id`` and, if asked, ``text``.
 
     Each match of the split pattern is encoded separately; special strings are
     ordinary text.  Null counts as an empty text, which has no ids.  Repeated
@@ -100,12 +101,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_offsets: bool =
                 bounds = np.cumsum([0, *map(len, ids)])
                 values = pa.array(np.concatenate([np.frombuffer(x, np.int32) if x else np.empty(0, np.int32) for x in ids]))
                 columns = {"doc_id": batch["doc_id"].slice(first, len(texts)), "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)}
+                if keep_text:
+                    columns["text"] = batch["text"].slice(first, len(texts))
                 if with_offsets:
                     places = [[{"start": a, "end": b} for a, b in encoder.offsets(t)] for t in texts]
                     columns["offsets"] = pa.array(places, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, ids array<int>" + ", offsets array<struct<start:int,end:int>>" * with_offsets
+    schema = "doc_id long, ids array<int>" + ", text string" * keep_text + ", offsets array<struct<start:int,end:int>>" * with_offsets
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -123,7 +126,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = [None if not x.is_valid else b"".join(map(token.__getitem__, x.values.to_pylist())) for x in batch["ids"]]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.mapInArrow(run, encoded.schema.add("decoded", "binary"))
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

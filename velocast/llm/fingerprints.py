@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.tables import read_table
+from velocast.llm.tables import identified, read_table
 from velocast.llm.words import mix
 
 WIDTH = 9
@@ -135,7 +135,8 @@ def half_replaced(docs: DataFrame) -> DataFrame:
     start of the next document in descending ``doc_id`` order (all, if it has
     fewer; after the last comes the first).  ``docs`` has unique ``doc_id`` and
     ``text``; null counts as empty.  An empty text equals its edited text and
-    any other empty text; it shares nothing with a text that is not empty.
+    any other empty text; it shares nothing with a text that is not empty.  Rows
+    without ``doc_id`` are left out.
     """
 
     def row(text: np.ndarray, hashes: np.ndarray, after: np.ndarray, after_hashes: np.ndarray) -> tuple:
@@ -160,14 +161,14 @@ def half_replaced(docs: DataFrame) -> DataFrame:
             rows = []
             for i in range(batch.num_rows):
                 text = characters(batch["text"][i].as_py() or "")
-                now = (batch["doc_id"][i].as_py(), text, shingle_hashes(text), batch["range"][i].as_py())
-                if before is not None and before[3] == now[3]:
+                now = (batch["doc_id"][i].as_py(), text, shingle_hashes(text), batch["range"][i].as_py(), batch["guest"][i].as_py())
+                if before is not None and before[3] == now[3] and not before[4]:
                     rows.append((before[0], *row(*before[1:3], *now[1:3])))
                 before = now
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = identified(docs)
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return _next_to_each_other(docs).mapInArrow(run, schema)
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.tables import components, in_blocks, in_groups, read_table, stored
+from velocast.llm.tables import components, identified, in_blocks, in_groups, read_table, stored
 from velocast.llm.words import Words, mix, sequence_hashes, word_blocks
 
 SKETCH = 64
@@ -45,7 +45,7 @@ def _shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: set size, 128-bit digest of the set, and the sketch as big-endian-free raw bytes."""
+    """Per document: set size, 128-bit digest of the set, the sketch and the smallest hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,7 +64,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                 )
 
     schema = "doc_id long, n_shingles long, digest_a long, digest_b long, sketch binary, keys array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return docs.mapInArrow(run, schema)
 
 
 def _ragged(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,8 +165,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     that links lead to) and ``kept`` (whether that is the document itself).
     Null, empty and blank texts have no shingles and stay alone; a text of fewer
     than ``width`` words is one shingle.  Letters A to Z count as lower case.
-    An empty table gives an empty result.
+    Rows without ``doc_id`` are left out.  An empty table gives an empty result.
     """
+    docs = identified(docs)
     sketched = stored(_sketches(docs, width), "sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
     light = sketched.select("doc_id", *digest)
@@ -180,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     likely = components(_chains(lists, ["key", "left_block", "right_block"], int(percent - slack)))
 
     members = likely.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    texts = docs.join(members, "doc_id")
     sets = in_blocks(stored(_whole_sets(texts, width), "whole-sets"), "group", "doc_id", BLOCK)
     found = components(_chains(sets, ["group", "left_block", "right_block"], percent))
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.llm.tables import read_table, stored
+from velocast.llm.tables import identified, read_table, stored
 from velocast.llm.words import Words, mix, sequence_hashes, word_blocks
 
 SEED = 10
@@ -169,9 +169,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     texts stood before any removal.  Returns ``doc_id``, ``kept_text`` (what is
     left, with the white space before each kept word), ``n_words`` and
     ``n_removed``.  Null counts as empty; texts shorter than ``window`` words
-    stay as they are; repeats within one document stay.
+    stay as they are; repeats within one document stay.  Rows without ``doc_id``
+    are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = identified(docs)
     by_span = [F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")]
     paths = stored(_all_paths(docs, window), "paths")
     sources = stored(paths.groupBy("seed", "span").agg(*by_span), "path-sources")

@@ -20,11 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.language_id import held_out
-from velocast.llm.tables import read_table, stored
+from velocast.llm.tables import identified, read_table, stored
 from velocast.llm.words import word_blocks
 
 SHARE = 1e-4
@@ -36,14 +37,14 @@ _ID_BITS = 20
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Blocks of documents as numbers; ``block`` is the id of a document in it.
+    """Blocks of documents as numbers.
 
     ``codes`` are places in ``words``, the block's dictionary with the most
     frequent word first; ``counts`` are the words' counts in training documents.
     """
     names = ["block", "doc_ids", "held_out", "sizes", "codes", "words", "counts"]
 
-    def block(parts: list[tuple]) -> pa.RecordBatch:
+    def block(number: int, parts: list[tuple]) -> pa.RecordBatch:
         ids, held, sizes, tokens = (np.concatenate(x) for x in zip(*parts))
         words, codes, totals = np.unique(tokens, return_inverse=True, return_counts=True)
         order = np.argsort(-totals, kind="stable")
@@ -51,12 +52,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
         place[order] = np.arange(len(order), dtype=np.int32)
         codes = place[codes]
         counts = np.bincount(codes[~np.repeat(held, sizes)], minlength=len(words))
-        row = [ids[0], ids, held, sizes, codes.astype(np.int32).tobytes(), words[order].view(np.int64), counts]
+        row = [number, ids, held, sizes, codes.astype(np.int32).tobytes(), words[order].view(np.int64), counts]
         types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        parts, size, number = [], 0, TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, held = batch["doc_id"].to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
             for words in word_blocks(batch["text"], fold_case=True):
@@ -65,10 +66,10 @@ def _numbered(docs: DataFrame) -> DataFrame:
                 parts.append((ids[own], held[own], np.diff(words.bounds) + 1, tokens))
                 size += len(tokens)
                 if size >= BLOCK_WORDS:
-                    yield block(parts)
-                    parts, size = [], 0
+                    yield block(number, parts)
+                    parts, size, number = [], 0, number + 1
         if parts:
-            yield block(parts)
+            yield block(number, parts)
 
     schema = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, codes binary, words array<long>, counts array<long>"
     return docs.mapInArrow(run, schema)
@@ -211,9 +212,10 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that training has),
     ``train_tokens``, ``base_score`` (words on their own, 0.1 added to each count)
     and ``score``, both as log10 of the text's probability.  Words that training
-    lacks count as one symbol in both.  Without training texts both are 0.
+    lacks count as one symbol in both.  Without training texts both are 0.  Rows
+    without ``doc_id`` are left out.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").withColumn("held_out", held)
+    docs = identified(docs).withColumn("held_out", held)
     blocks = stored(_numbered(docs), "numbered-blocks")
     listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
     listed = listed.select("block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))

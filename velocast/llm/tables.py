@@ -114,6 +114,11 @@ def components(edges: DataFrame) -> DataFrame:
     )
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that have an id; others cannot be referred to."""
+    return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -42,13 +42,14 @@ def write_archives(pages: DataFrame, path: str, smallest: int = 0) -> None:
     ``pages`` has unique ``page_id``, ``url`` and ``html`` (null: empty).  Of equal
     payloads of at least ``smallest`` bytes, the page with the smallest id is a
     response and the others are revisits that refer to it and carry no payload.
+    A page without ``page_id`` is a response without a record id.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", base32_sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
     light = stored(pages.select("page_id", "digest", "size"), "payload-digests")
     groups = light.filter(F.col("size") >= smallest).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
     repeated = stored(groups.filter("first_id < last_id").select("digest", "first_id"), "repeated-payloads")
-    revisits = light.join(repeated, "digest").filter("page_id > first_id").select("page_id", "first_id")
+    revisits = light.join(repeated, "digest").filter("page_id > first_id").select("page_id", "first_id").distinct()
 
     def header(name: str, value: Column | str) -> Column:
         return F.coalesce(F.concat(F.lit(f"{name}: "), F.lit(value) if isinstance(value, str) else value, F.lit("\r\n")), F.lit(""))
