@@ -9,10 +9,10 @@ of the split pattern is encoded once per task while it is remembered.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,14 @@ from velocast.llm.token_counts import byte_characters
 REMEMBERED = 300_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and ranks of a file with one base64 token and its rank per line."""
+def read_ranks(path: str) -> bytes:
+    """A rank file as it is: one base64 token and its rank per line."""
     with open(path, "rb") as file:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        return file.read()
+
+
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
 
 
 def tokenizer_of(ranks: dict[bytes, int]) -> Tokenizer:
@@ -55,7 +59,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self._tokenizer, self._split = tokenizer_of(ranks), Splitter(pattern)
-        self._ids: dict[str, tuple[int, ...]] = {}
+        self._ids: dict[str, bytes] = {}  # of each piece, as 32-bit numbers
 
     def _learn(self, pieces: list[str]) -> None:
         new = list(set(pieces).difference(self._ids))
@@ -63,17 +67,17 @@ class Encoder:
             self._ids.clear()
             new = list(set(pieces))
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[piece] = tuple(found.ids)
+            self._ids[piece] = array("i", found.ids).tobytes()
 
-    def encode(self, texts: list[str]) -> list[array]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         out = []
         for text in texts:
-            ids = array("i")
+            parts = []
             for chunk in chunks(text):
                 pieces = self._split(chunk)
                 self._learn(pieces)
-                ids.extend(chain.from_iterable(map(self._ids.__getitem__, pieces)))
-            out.append(ids)
+                parts.append(b"".join(map(self._ids.__getitem__, pieces)))
+            out.append(np.frombuffer(b"".join(parts), np.int32))
         return out
 
     def offsets(self, text: str) -> list[tuple[int, int]]:
@@ -85,7 +89,23 @@ class Encoder:
         return out
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_offsets: bool = False, keep_text: bool = False) -> DataFrame:
+@functools.lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> Encoder:
+    """One encoder for all tasks of a worker process, with what it remembers."""
+    return Encoder(parse_ranks(ranks))
+
+
+@functools.lru_cache(maxsize=1)
+def _tokens(ranks: bytes) -> np.ndarray:
+    """The bytes of each token at its id; None where an id is free."""
+    found = parse_ranks(ranks)
+    table = np.full(max(found.values()) + 1, None, object)
+    for token, rank in found.items():
+        table[rank] = token
+    return table
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, with_offsets: bool = False, keep_text: bool = False) -> DataFrame:
     """Add ``ids`` and, if asked, ``offsets`` to ``doc_id`` and, if asked, ``text``.
 
     Each match of the split pattern is encoded separately; special strings are
@@ -94,12 +114,12 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_offsets: bool =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks)
+        encoder = _encoder(ranks)
         for batch in batches:
             for first, texts in text_groups(batch["text"]):
                 ids = encoder.encode(texts)
                 bounds = np.cumsum([0, *map(len, ids)])
-                values = pa.array(np.concatenate([np.frombuffer(x, np.int32) if x else np.empty(0, np.int32) for x in ids]))
+                values = pa.array(np.concatenate(ids))
                 columns = {"doc_id": batch["doc_id"].slice(first, len(texts)), "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)}
                 if keep_text:
                     columns["text"] = batch["text"].slice(first, len(texts))
@@ -112,7 +132,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], with_offsets: bool =
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for.
 
     Bytes of all tokens are joined before anyone reads them as text, so
@@ -121,9 +141,9 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in ranks.items()}
+        tokens = _tokens(ranks)
         for batch in batches:
-            texts = [None if not x.is_valid else b"".join(map(token.__getitem__, x.values.to_pylist())) for x in batch["ids"]]
+            texts = [None if not x.is_valid else b"".join(tokens[x.values.to_numpy()]) for x in batch["ids"]]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
     return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))

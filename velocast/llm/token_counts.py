@@ -8,6 +8,7 @@ piece has different merges, not as many as there are merges.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 from collections.abc import Iterator
@@ -127,6 +128,12 @@ class TokenCounter:
             totals[i] += sum(map(self._known.__getitem__, pieces))
 
 
+@functools.lru_cache(maxsize=1)
+def _counter(definition: str) -> TokenCounter:
+    """One counter for all tasks of a worker process, with what it remembers."""
+    return TokenCounter(definition)
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``n_tokens``, the tokens of the whole ``text``, to ``doc_id`` and ``n_bytes``.
 
@@ -139,7 +146,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = TokenCounter(definition)
+        count = _counter(definition)
         for batch in batches:
             for first, texts in text_groups(batch["text"]):
                 part = batch.slice(first, len(texts))
