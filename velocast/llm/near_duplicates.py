@@ -1,13 +1,17 @@
 """Near duplicates by word shingles: bottom-k sketches, inverted lists, exact check.
 
 Each distinct shingle set keeps its ``SKETCH`` smallest hashes (a bottom-k
-sketch from one hash function).  Two sets that share 80 % of their shingles
-share one of the ``KEYS`` smallest of them but for one pair in ten million
-(0.2 ** 10), so these retained values are the inverted lists.  Within a list
-the sketches of two documents, cut at the smaller of their largest values, are
-a sketch of the union and estimate the resemblance; what falls five standard
-errors short is dropped.  What remains are small sets of documents whose whole
-shingle sets are then compared exactly.
+sketch from one hash function), and the ``KEYS`` smallest of them are its keys
+in the inverted lists.  Two sets that share 80 % of their shingles have ``SHARED``
+keys in common but for one pair in a million.  So a set can leave out its
+``SHARED`` - 1 most frequent keys and still meet every partner: passages that
+many documents quote make no lists, and a set with enough keys of its own has
+no partner.  Lists of the same documents count once.
+
+Within a list the sketches of two documents, cut at the smaller of their largest
+values, are a sketch of the union and estimate the resemblance; what falls five
+standard errors short is dropped.  What remains are small sets of documents
+whose whole shingle sets are then compared exactly.
 
 Equal sets count once from the start, and lists or sets of any size are spread
 over tasks by blocks, so a hot group of copies neither meets in one task nor
@@ -20,14 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.tables import components, identified, in_blocks, in_groups, read_table, stored
 from velocast.llm.words import Words, mix, sequence_hashes, word_blocks
 
 SKETCH = 64
-KEYS = 10
+KEYS = 24
+SHARED = 9
 BLOCK = 1000
 _TOP = np.uint64((1 << 64) - 1)
 
@@ -157,6 +162,19 @@ def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "group", "text").mapInArrow(run, "doc_id long, group long, n_shingles long, sketch binary")
 
 
+def _lists(listed: DataFrame) -> DataFrame:
+    """The lists that similar sets are sure to meet in: ``key`` and ``doc_id``."""
+    sizes = stored(listed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "key-sizes")
+    own = Window.partitionBy("doc_id")
+    alone = F.col("n_keys") - F.count(F.lit(1)).over(own)
+    most = F.ceil(F.col("n_keys") * (KEYS - SHARED + 1) / KEYS)
+    rank = F.row_number().over(own.orderBy("size", "key")) + alone
+    rare = stored(listed.join(sizes, "key").withColumn("_kept", rank <= most).filter("_kept").select("key", "doc_id"), "rare-keys")
+    same = [F.count(F.lit(1)).alias("size"), *[F.sum(F.xxhash64(F.lit(i), "doc_id").cast("decimal(38,0)")).alias(f"mark_{i}") for i in (0, 1)]]
+    lists = rare.groupBy("key").agg(*same).filter("size > 1").groupBy("size", "mark_0", "mark_1").agg(F.min("key").alias("key"))
+    return rare.join(stored(lists.select("key"), "different-lists"), "key")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` of their union.
 
@@ -174,14 +192,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = stored(light.filter("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id")), "first-of-set")
     one_each = sketched.join(first.select(F.col("first_id").alias("doc_id")), "doc_id")
 
-    listed = stored(one_each.select("doc_id", F.explode("keys").alias("key")), "lists")
-    shared = in_blocks(listed, "key", "doc_id", BLOCK)
+    listed = stored(one_each.select("doc_id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key")), "keys")
+    shared = in_blocks(stored(_lists(listed), "lists"), "key", "doc_id", BLOCK)
     slack = 5 * (percent * (100 - percent) / SKETCH) ** 0.5
     lists = shared.join(sketched.select("doc_id", "n_shingles", "sketch"), "doc_id")
     likely = components(_chains(lists, ["key", "left_block", "right_block"], int(percent - slack)))
 
     members = likely.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    texts = docs.join(members, "doc_id")
+    texts = docs.join(members.hint("merge"), "doc_id")  # members grow with the documents
     sets = in_blocks(stored(_whole_sets(texts, width), "whole-sets"), "group", "doc_id", BLOCK)
     found = components(_chains(sets, ["group", "left_block", "right_block"], percent))
 
