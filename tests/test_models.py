@@ -74,3 +74,43 @@ def test_forest_forecasts_every_reading_with_positive_counts(spark, sf0001):
     test_ids = spark.read.parquet(f"{sf0001}/demand_test.parquet").select("reading_id").distinct().count()
     assert out.count() == test_ids == out.select("reading_id").distinct().count()
     assert out.where(F.col("count") <= 0).count() == 0
+
+
+def test_bart_with_many_small_shards(spark, sf0001):
+    from velocast.operators.bart import Settings
+    from velocast.plans import bart
+
+    settings = Settings(trees=10, burn=10, keep=10, thin=5)
+    out = bart.forecast_bart(spark, sf0001, shard_rows=60, settings=settings)
+    test_ids = spark.read.parquet(f"{sf0001}/demand_test.parquet").select("reading_id").distinct().count()
+    assert out.count() == test_ids and out.where(F.col("count") <= 0).count() == 0
+
+
+def test_forest_does_not_depend_on_partitions(spark, sf0001):
+    before, results = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(trees.cv_forest_grid(spark, sf0001, trees=4, depth=5).orderBy("mtry", "min_n", "metric").toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    np.testing.assert_allclose(results[0]["mean"], results[1]["mean"], rtol=1e-9)
+
+
+def test_forest_beats_the_mean_held_out(spark, sf001):
+    metrics = trees.cv_forest_grid(spark, sf001, trees=6).where("metric = 'rsq'").agg(F.max("mean")).first()[0]
+    assert metrics > 0.6
+
+
+@pytest.mark.parametrize("rows", [1000, 300_000])
+def test_constant_and_dependent_columns_have_no_estimate(spark, rows):
+    from velocast.operators.gram import cross_products
+    from velocast.operators.linear import ols, standardize
+
+    table = spark.range(rows).selectExpr("rand(1) * 30 as a", "20.3D as fixed", "rand(2) as noise")
+    terms = [("a", F.col("a")), ("fixed", F.col("fixed")), ("twice", F.col("a") * 2 + 1)]
+    label = F.col("a") * 3 + 5 + F.col("noise") - 0.5
+    fit = ols(table, terms, label)[()]
+    assert fit.coefficients[1:] == [None, None]
+    assert fit.coefficients[0] == pytest.approx(3, abs=0.01) and fit.intercept == pytest.approx(5, abs=0.1)
+    assert standardize(cross_products(table, terms, label)[()], 3).keep.tolist() == [True, False, True]

@@ -17,9 +17,9 @@ def test_merge_resumes_after_stop(spark, sf0001):
     assert first == 7
     assert len(store.committed()) == 7
     rest = tables.merge_by_load_date(train, store)
-    assert tables.merge_by_load_date(train, store) == 0
+    assert tables.merge_by_load_date(train, store) == 1
     dates = train.select(F.to_date("loaded_at")).distinct().count()
-    assert first + rest == dates
+    assert first + rest == dates + 1  # the newest committed date is merged again each time
     assert_same_rows(store.read().select(*tables.CURRENT_COLUMNS), duckdb_result(sf0001, tables.MERGE_LATE_REVISIONS_SQL))
 
 
@@ -81,3 +81,17 @@ def test_snapshot_across_marker_blocks(spark, monkeypatch):
     got = {r["reading_id"]: r["count"] for r in store.read().collect()}
     assert got == {0: 50.0, 1: 4.0, 2: 2.0}
     assert set(store.committed()) == {f"run{i}" for i in range(6)}
+
+
+def test_readings_delivered_later_on_a_merged_date_are_kept(spark, sf0001):
+    store = tables.current_store(spark, tempfile.mkdtemp(prefix="velocast-merge-"))
+    dates = src.demand_train(spark, sf0001).select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").limit(5).collect()
+    train = src.demand_train(spark, sf0001).where(F.to_date("loaded_at").isin([r.d for r in dates]))
+    last = F.to_date("loaded_at") == dates[-1].d
+    half = train.where(~last | (F.col("reading_id") % 2 == 0))
+    assert 0 < half.count() < train.count()
+    tables.merge_by_load_date(half, store)
+    tables.merge_by_load_date(train, store)
+    whole = tables.current_store(spark, tempfile.mkdtemp(prefix="velocast-merge-"))
+    tables.merge_by_load_date(train, whole)
+    assert_same_rows(store.read().select(*tables.CURRENT_COLUMNS), whole.read().select(*tables.CURRENT_COLUMNS).toPandas())

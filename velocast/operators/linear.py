@@ -78,14 +78,20 @@ class LinearFit:
         return rows
 
 
-def _select_columns(c: np.ndarray, tol: float = 1e-9) -> list[int]:
+ROUNDING = 1e-11
+
+
+def _select_columns(c: np.ndarray, raw: np.ndarray, tol: float = 1e-9) -> list[int]:
     """Indices of predictors kept in order; a column whose residual sum of squares
-    after the kept earlier columns is (relatively) zero is aliased."""
+    after the kept earlier columns is (relatively) zero is aliased.
+
+    ``raw`` has the uncentred sums of squares: what centring leaves below
+    ``ROUNDING`` of them is rounding noise of a constant column."""
     kept: list[int] = []
     p = c.shape[0]
     for j in range(p):
         cjj = c[j, j]
-        if cjj <= 0:
+        if cjj <= ROUNDING * raw[j]:
             continue
         if kept:
             a = c[np.ix_(kept, kept)]
@@ -93,7 +99,7 @@ def _select_columns(c: np.ndarray, tol: float = 1e-9) -> list[int]:
             resid = cjj - v @ np.linalg.solve(a, v)
         else:
             resid = cjj
-        if resid > tol * cjj and resid > 1e-12:
+        if resid > tol * cjj and resid > ROUNDING * raw[j]:
             kept.append(j)
     return kept
 
@@ -103,7 +109,7 @@ def ols_from_gram(g: Gram, terms: list[str], with_inference: bool = True) -> Lin
     p = len(terms)
     c = g.centered
     mu = g.mean
-    kept = _select_columns(c[:p, :p])
+    kept = _select_columns(c[:p, :p], np.diag(g.m))
     beta = np.zeros(p)
     if kept:
         a = c[np.ix_(kept, kept)]
@@ -167,7 +173,7 @@ def poisson_irls(
     base = cross_products(rows, terms, label)[()]
     ybar = base.mean[len(names)]
     current = LinearFit(names, math.log(ybar), [0.0] * len(names))
-    kept = _select_columns(base.centered[: len(names), : len(names)])
+    kept = _select_columns(base.centered[: len(names), : len(names)], np.diag(base.m))
     for j in range(len(names)):
         if j not in kept:
             current.coefficients[j] = None
@@ -194,8 +200,8 @@ def poisson_irls(
                 change = max(change, abs(a - b))
         current = LinearFit(names, sub.intercept, new_coefs, n=base.n)
         if step > 0 and change < tol * (1.0 + abs(current.intercept)):
-            break
-    return current
+            return current
+    raise RuntimeError(f"Poisson regression did not converge in {max_iter} steps")
 
 
 # ---------------------------------------------------------------------------
@@ -220,7 +226,7 @@ def standardize(gram: Gram, p: int) -> Standardized:
     mean = gram.mean[:p]
     var = np.diag(cen)[:p] / (n - 1) if n > 1 else np.zeros(p)
     sd = np.sqrt(np.maximum(var, 0.0))
-    keep = sd > 1e-12 * np.maximum(1.0, np.abs(mean))
+    keep = np.diag(cen)[:p] > ROUNDING * np.diag(gram.m)[:p]
     sdk = np.where(keep, sd, 1.0)
     gmat = cen[:p, :p] / np.outer(sdk, sdk) / n
     cvec = cen[:p, p] / sdk / n

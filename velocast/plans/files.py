@@ -25,7 +25,7 @@ DOUBLE_COLUMNS = ["temp", "atemp", "windspeed"]
 def load_readings_csv(spark: SparkSession, path: str, schema, quarantine_dir: str) -> DataFrame:
     """Rows of headed CSV at ``path`` under ``schema``; NA and empty fields are NULL,
     NaN becomes NULL, and rejected lines go to ``quarantine_dir`` as parquet."""
-    rows, rejected = read_delimited(spark, path, schema)
+    rows, rejected = read_delimited(spark, path, schema, f"{quarantine_dir}-parsed")
     rejected.write.mode("overwrite").parquet(quarantine_dir)
     present = [c for c in DOUBLE_COLUMNS if c in rows.columns]
     return rows.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in present})

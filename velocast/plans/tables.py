@@ -60,11 +60,12 @@ def merge_by_load_date(train: DataFrame, store: KeyedStore, stop_after: int | No
     The per-date reductions of all unmerged dates are written by one job and
     committed date by date, so the commit log records the last merged date.
     Committed dates are skipped, so a restart resumes at the first unmerged
-    date; ``stop_after`` ends the run after that many commits.  Returns the
-    number of dates merged by this call.
+    date, except for the newest one: readings may have arrived on it since, so
+    it is merged again.  ``stop_after`` ends the run after that many commits.
+    Returns the number of dates merged by this call.
     """
     dated = train.withColumn(BATCH, F.date_format("loaded_at", "yyyy-MM-dd"))
-    done = set(store.committed())
+    done = set(sorted(store.committed())[:-1])
     pending = dated.where(~F.col(BATCH).isin(sorted(done))) if done else dated
     dates = [r[0] for r in pending.select(BATCH).distinct().orderBy(BATCH).collect()]
     if not dates:

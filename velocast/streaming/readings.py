@@ -29,6 +29,7 @@ from velocast.operators.keyed_store import BATCH, KeyedStore
 from velocast.operators.validation import classify_training, status_columns, training_reason, training_rows
 from velocast.plans.common import run_folder
 from velocast.plans.forecasts import basic_design, linear_fit, prediction_rows, predictor_guard
+from velocast.plans.stations import HOUR_OF
 from velocast.plans.tables import CURRENT_COLUMNS, batch_versions, combine_current, current_store
 from velocast.sources.schemas import DEMAND_TEST, DEMAND_TRAIN
 from velocast.sources.tables import table_path
@@ -219,7 +220,7 @@ def hourly_totals_stream(spark: SparkSession, source: DataFrame, folder: str, li
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         name = epoch_batch(epoch_id)
-        rows = batch.dropDuplicates(["reading_id"]).withColumn("hour", F.date_trunc("hour", "datetime"))
+        rows = batch.dropDuplicates(["reading_id"]).withColumn("hour", F.expr(HOUR_OF))
         rows = rows.withColumn("_on_time", on_time(limit_hours)).cache()
         try:
             late.upsert(name, rows.where(~F.col("_on_time")).select("reading_id", "system_id", "hour", "loaded_at"))
