@@ -23,6 +23,7 @@ from velocast.llm.words import text_blocks
 
 ORDER = 3
 SAMPLE = 300
+STEP_BYTES = 1 << 17  # looked up at once, which bounds a task's memory
 UNKNOWN = "und"
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
@@ -132,8 +133,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
                     total = np.zeros((count, len(names)))
                     owner = np.repeat(np.arange(count), sizes)
                     inner = np.flatnonzero(keep)
-                    for at in range(0, len(inner), 1 << 19):
-                        part, own = inner[at : at + (1 << 19)], owner[at : at + (1 << 19)]
+                    for at in range(0, len(inner), STEP_BYTES):
+                        part, own = inner[at : at + STEP_BYTES], owner[at : at + STEP_BYTES]
                         low = part[0] - ORDER
                         bits = trees.bits(padded[low : part[-1] + 1])[part - low - ORDER]
                         edge = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
