@@ -59,7 +59,8 @@ def keep_without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    both = decode_ids(encode_texts(docs, ranks, keep_text=True), ranks)
+    # two steps, so that no executor holds the encoder and the decoder of a task at once
+    both = decode_ids(stored(encode_texts(docs, ranks, keep_text=True), "token-ids"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("decodes"))
 
