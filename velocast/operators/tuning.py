@@ -86,12 +86,11 @@ def score_linear_candidates(
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key_cols].astype(str).agg("|".join, axis=1) if len(key_cols) > 1 else pdf[key_cols[0]].astype(str)
-            for key, idx in keys.groupby(keys).groups.items():
+            for values, part in pdf.groupby(key_cols, sort=False):
+                key = key_text(values)
                 if key not in coefs:
                     continue
                 a, b, _ = coefs[key]
-                part = pdf.loc[idx]
                 x = part[x_cols].to_numpy(dtype=float)
                 y = part[y_col].to_numpy(dtype=float)
                 p = x @ b.T + a[None, :]
@@ -197,14 +196,11 @@ def score_lookup_candidates(
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = pdf[key_cols].astype(str).agg("|".join, axis=1) if len(key_cols) > 1 else pdf[key_cols[0]].astype(str)
-            for key, idx in keys.groupby(keys).groups.items():
-                if key not in lookup:
-                    continue
-                values, _ = lookup[key]
-                part = pdf.loc[idx]
-                leaf = part[index_col].to_numpy(dtype=np.int64)
-                _accumulate(acc, key, part[y_col].to_numpy(dtype=float), values[leaf])
+            for values, part in pdf.groupby(key_cols, sort=False):
+                key = key_text(values)
+                if key in lookup:
+                    leaf = part[index_col].to_numpy(dtype=np.int64)
+                    _accumulate(acc, key, part[y_col].to_numpy(dtype=float), lookup[key][0][leaf])
         yield from _emit(acc, lambda key: lookup[key][1])
 
     partial = df.where(F.col(y_col).isNotNull()).select(*key_cols, index_col, y_col).mapInPandas(run, PARTIAL_SCHEMA)

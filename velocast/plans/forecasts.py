@@ -139,8 +139,6 @@ def forecast_system_daily_totals(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------------------
 # One least squares model per system
 
-MAX_BROADCAST_MODELS = 100_000
-
 
 def per_system_fits(spark: SparkSession, data_dir: str) -> dict[tuple, tuple[LinearFit, dict]]:
     """Least squares per system from one grouped aggregate, with the labels each system saw."""
@@ -179,8 +177,7 @@ def per_system_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every reading with its own system's least squares model, floored at zero.
 
     The models form a table with one row per system, joined to the scoring
-    rows on ``system_id``; it is broadcast only when its row count is below
-    a fixed bound.
+    rows on ``system_id``.
     """
     fits = per_system_fits(spark, data_dir)
     terms = basic_design()
@@ -194,8 +191,6 @@ def per_system_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
         "system_id bigint, intercept double, coefs array<double>, p_season array<string>, p_holiday array<string>, "
         "p_workingday array<string>, p_weather array<string>",
     )
-    if len(rows) <= MAX_BROADCAST_MODELS:
-        models = F.broadcast(models)
     basic = basic_columns()
     scoring = scoring_table(spark, data_dir).join(models, "system_id", "left")
     value = F.col("intercept")

@@ -77,8 +77,9 @@ def run_grid_units(
                 rows = metrics.select(
                     F.col("key").cast("int").alias("fold"), "config", "metric", "estimate"
                 ).withColumn(BATCH, F.format_string("f%03dc%04d", "fold", "config"))
-                # a few rows per unit, bounded by the grid size and not by the data: one task writes them
-                rows = rows.coalesce(1)
+                # a few rows per unit, bounded by the grid size and not by the data: one task writes them,
+                # after a shuffle, so that the aggregate before it keeps its tasks
+                rows = rows.repartition(1)
                 left = None if stop_after is None else stop_after - committed
                 committed += store.write_batches(rows, [unit_id(f, c) for f, c in chunk], left)
                 if stop_after is not None and committed >= stop_after:
