@@ -109,7 +109,7 @@ def cross_products(
     packed = F.concat(F.array(F.col("_n"), F.col("_rows").cast("double")), F.col("_s"), F.col("_m"))
     vec = part.select(*by, array_to_vector(packed).alias("_v"))
     total_vec = Summarizer.sum(F.col("_v")).alias("_v")
-    grouped = vec.groupBy(*by).agg(total_vec) if by else vec.agg(total_vec)
+    grouped = vec.groupBy(*by, F.lit(0).alias("_all")).agg(total_vec)  # no group, not an error, if there are no rows
     out: dict[tuple, Gram] = {}
     nb = len(by)
     for row in grouped.collect():

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.columns import CODED_COLUMNS
-from velocast.operators.features import ENCODED_PREDICTORS, EncodedRecipe, basic_features as apply_basic, design_columns
+from velocast.operators.features import BASIC_PREDICTORS, ENCODED_PREDICTORS, EncodedRecipe, design_columns
+from velocast.operators.recipe import basic_recipe, encoded_recipe
 from velocast.operators.tuning import fold_assignments
 from velocast.plans.common import TRAINING_STATUS_SQL, current_table, scoring_table, training_table
 from velocast.sources import tables
@@ -14,37 +15,27 @@ from velocast.sources import tables
 
 def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic recipe over the current readings: nine predictors and the raw count."""
-    return _basic_with_count(current_table(spark, data_dir))
-
-
-def _basic_with_count(rows: DataFrame) -> DataFrame:
-    out = apply_basic(rows, keep=["reading_id", "count"])
-    return out.select("reading_id", "season", "holiday", "workingday", "weather", "temp", "atemp", "humidity", "windspeed", "hour", "count")
-
-
-def fitted_recipe(spark: SparkSession, data_dir: str):
-    design = design_columns(training_table(spark, data_dir, drop_leaking=True), keep=["reading_id", "count"])
-    return EncodedRecipe().fit(design), design
+    rows = current_table(spark, data_dir)
+    return basic_recipe().fit(rows).transform(rows).select("reading_id", *BASIC_PREDICTORS, "count")
 
 
 def recipe_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, sample standard deviation and row count of each encoded predictor on training rows."""
-    model, _ = fitted_recipe(spark, data_dir)
-    return model.statistics(spark)
+    design = design_columns(training_table(spark, data_dir, drop_leaking=True))
+    return EncodedRecipe().fit(design).statistics(spark)
 
 
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows standardised with their own statistics, with ``log_count``."""
-    model, design = fitted_recipe(spark, data_dir)
-    out = model.transform(design, keep=["reading_id", "count"])
+    rows = training_table(spark, data_dir, drop_leaking=True)
+    out = encoded_recipe().fit(rows).transform(rows)
     return out.select("reading_id", *ENCODED_PREDICTORS, F.log(F.col("count").cast("double")).alias("log_count"))
 
 
 def encoded_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct readings to forecast, encoded with statistics learned from training rows only."""
-    model, _ = fitted_recipe(spark, data_dir)
-    design = design_columns(scoring_table(spark, data_dir), keep=["reading_id"])
-    return model.transform(design, keep=["reading_id"])
+    recipe = encoded_recipe().fit(training_table(spark, data_dir, drop_leaking=True))
+    return recipe.transform(scoring_table(spark, data_dir)).select("reading_id", *ENCODED_PREDICTORS)
 
 
 def infer_factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
