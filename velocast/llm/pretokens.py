@@ -16,17 +16,14 @@ _GAP = regex.compile(r"(?<=[!-~]) (?=[!-~])")
 
 
 @functools.cache
-def _recent() -> regex.Pattern:
+def _recent() -> frozenset[str]:
     """Letters and digits that are newer than this Python's Unicode tables.
 
     Libraries disagree on them, so texts that hold one are split by the
     tokenizers library itself.
     """
     every = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]))
-    new = [ord(c) for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn"]
-    starts = [c for c, before in zip(new, [-2, *new]) if c != before + 1]
-    ends = [c for c, after in zip(new, [*new[1:], -2]) if after != c + 1]
-    return regex.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends)) + "]") if new else regex.compile("(?!)")
+    return frozenset(c for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn")
 
 
 def chunks(text: str) -> Iterator[str]:
@@ -49,7 +46,7 @@ class Splitter:
         self._library = pre_tokenizers.Split(Regex(pattern), "isolated")
 
     def __call__(self, text: str) -> list[str]:
-        if text.isascii() or not _recent().search(text):
+        if text.isascii() or _recent().isdisjoint(text):
             return self._find(text)
         return [text[a:b] for _, (a, b) in self._library.pre_tokenize_str(text)]
 
