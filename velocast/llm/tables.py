@@ -92,13 +92,14 @@ def components(edges: DataFrame) -> DataFrame:
 
     def star(pairs: DataFrame, large: bool) -> DataFrame:
         around = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else pairs
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        # written first: Spark splits a hot node's edges over tasks only if both sides of the join are plain shuffles
+        least = stored(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least")
         joined = around.join(least, "a")
         out = joined.filter(F.col("b") > F.col("a")) if large else joined
         out = out.select(F.col("b").alias("a"), F.col("least").alias("b"))
         if not large:
             out = out.unionByName(least.select("a", F.col("least").alias("b")))
-        return out.filter("a <> b").distinct()
+        return stored(out.filter("a <> b").distinct(), "edges")
 
     def mark(pairs: DataFrame):
         return pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -107,7 +108,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.select(high, low).filter("a <> b").distinct(), "edges")
     before, now = None, mark(edges)
     while now != before:
-        edges = stored(star(star(edges, True), False), "edges")
+        edges = star(star(edges, True), False)
         before, now = now, mark(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
