@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["systems", "stations", "demand_train", "demand_test"]
+TABLES = ["systems", "stations", "demand_train", "demand_test", "station_status"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

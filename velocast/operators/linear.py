@@ -144,6 +144,24 @@ def ols_from_gram(g: Gram, terms: list[str], with_inference: bool = True) -> Lin
     return fit
 
 
+def determined(g: Gram, fit: LinearFit, columns: list[Column], tol: float = 1e-6) -> Column:
+    """Whether the fitted rows determine a row's prediction.
+
+    In the fitted rows an aliased predictor follows from the kept ones.  Where it
+    doesn't in a new row, any prediction would do.
+    """
+    kept = [j for j, b in enumerate(fit.coefficients) if b is not None]
+    c, mu = g.centered, g.mean
+    holds = F.lit(True)
+    for j, b in enumerate(fit.coefficients):
+        if b is None:
+            gap = columns[j] - F.lit(float(mu[j]))
+            for i, a in zip(kept, np.linalg.solve(c[np.ix_(kept, kept)], c[kept, j]) if kept else []):
+                gap = gap - F.lit(float(a)) * (columns[i] - F.lit(float(mu[i])))
+            holds = holds & (F.abs(gap) <= tol * max(1.0, float(np.sqrt(g.m[j, j] / g.n))))
+    return holds
+
+
 def ols(df: DataFrame, terms: list[tuple[str, Column]], label: Column, by: list[str] | None = None) -> dict[tuple, LinearFit]:
     """Least squares per group of ``by`` (one fit without it), from one aggregate."""
     grams = cross_products(df, terms, label, by=by)
@@ -157,20 +175,23 @@ def poisson_irls(
     label: Column,
     max_iter: int = 50,
     tol: float = 1e-10,
+    weight: Column | None = None,
 ) -> LinearFit:
     """Maximum-likelihood Poisson regression with log link and intercept.
 
     Each iteration aggregates the weighted sums of ``[x, z]`` with weight
     ``mu`` and working response ``z = eta + (y - mu)/mu``; the driver solves a
     ``p x p`` system.  Aliased columns are found on the first iteration.
+    A row with ``weight`` w and the mean label of w rows counts as those rows.
     """
+    rows_each = F.lit(1.0) if weight is None else weight
     names = [n for n, _ in terms]
     cols = [c for _, c in terms]
     complete = F.lit(True)
     for c in cols + [label]:
         complete = complete & c.isNotNull()
     rows = df.where(complete)
-    base = cross_products(rows, terms, label)[()]
+    base = cross_products(rows, terms, label, weight=weight)[()]
     ybar = base.mean[len(names)]
     current = LinearFit(names, math.log(ybar), [0.0] * len(names))
     kept = _select_columns(base.centered[: len(names), : len(names)], np.diag(base.m))
@@ -189,7 +210,7 @@ def poisson_irls(
                     eta = eta + F.lit(float(b)) * c
             mu = F.exp(eta)
         z = eta + (label - mu) / mu
-        g = cross_products(rows, [(n, c) for j, (n, c) in enumerate(terms) if j in kept], z, weight=mu)[()]
+        g = cross_products(rows, [(n, c) for j, (n, c) in enumerate(terms) if j in kept], z, weight=mu * rows_each)[()]
         sub = ols_from_gram(g, [names[j] for j in kept], with_inference=False)
         new_coefs: list[float | None] = [None] * len(names)
         for idx, j in enumerate(kept):

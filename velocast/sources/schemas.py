@@ -60,11 +60,22 @@ SYSTEMS = T.StructType(
     ]
 )
 
+STATION_STATUS = T.StructType(
+    [
+        T.StructField("status_id", T.LongType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
+        T.StructField("bikes_available", T.IntegerType()),
+        T.StructField("docks_available", T.IntegerType()),
+    ]
+)
+
 TABLES = {
     "demand_train": DEMAND_TRAIN,
     "demand_test": DEMAND_TEST,
     "stations": STATIONS,
     "systems": SYSTEMS,
+    "station_status": STATION_STATUS,
 }
 
 PREDICTIONS = T.StructType(

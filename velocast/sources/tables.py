@@ -57,3 +57,7 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "systems")
+
+
+def station_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "station_status")
