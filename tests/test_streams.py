@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,21 @@ def test_hourly_totals_survive_restart(spark, pieces, odd):
     assert_same_rows(out, duckdb_result(odd, st.STREAM_HOURLY_SYSTEM_TOTALS_SQL))
 
 
+def test_live_state_holds_open_hours_only(spark, pieces, odd):
+    folders = []
+
+    def job(session, source, folder):
+        folders.append(folder)
+        return st.hourly_totals_stream(session, source, folder)
+
+    out = two_runs(spark, pieces, job)
+    assert dict(out.dtypes)["hour"] == "timestamp_ntz"
+    live, closed, late = (store.rows() for store in st.hourly_stores(spark, folders[-1]))
+    newest = max(pq.read_table(os.path.join(pieces, name), columns=["loaded_at"])["loaded_at"].to_pandas().max() for name in sorted(os.listdir(pieces))[2:])
+    assert live.where(F.col("hour") < F.lit(newest - timedelta(hours=48)).cast("timestamp_ntz")).isEmpty()
+    assert not closed.isEmpty() and not late.isEmpty()
+
+
 def test_replayed_epoch_changes_nothing(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="velocast-out-")
     source = st.stream_source(spark, st.table_stream_path(sf0001, "demand_train"), DEMAND_TRAIN)

@@ -20,6 +20,9 @@ reading that arrives out of order.
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,37 +208,63 @@ def on_time(limit_hours: int = LATE_AFTER_HOURS) -> Column:
     return F.col("loaded_at") <= F.col("hour") + F.make_dt_interval(hours=F.lit(limit_hours))
 
 
-def hourly_stores(spark: SparkSession, folder: str) -> tuple[KeyedStore, KeyedStore]:
-    kept = KeyedStore(spark, os.path.join(folder, "kept"), lambda rows: rows)
-    late = KeyedStore(spark, os.path.join(folder, "late"), lambda rows: rows)
-    return kept, late
+def is_open(clock: datetime, limit_hours: int) -> Column:
+    """Whether an on-time reading of the row's hour may still be delivered at ``clock``."""
+    return F.col("hour") + F.make_dt_interval(hours=F.lit(limit_hours)) >= F.lit(clock).cast("timestamp_ntz")
+
+
+def hourly_stores(spark: SparkSession, folder: str) -> tuple[KeyedStore, KeyedStore, KeyedStore]:
+    """Readings of open hours, readings of closed hours, and readings dropped as late."""
+    live, closed, late = (KeyedStore(spark, os.path.join(folder, name), lambda rows: rows) for name in ("live", "closed", "late"))
+    return live, closed, late
 
 
 def hourly_totals_stream(spark: SparkSession, source: DataFrame, folder: str, limit_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Per micro-batch: on-time readings reduced to the latest per station-hour go to
-    ``folder/kept``; readings later than the limit go to the side table ``folder/late``.
-    Returns the totals per system and hour over everything merged so far."""
-    kept, late = hourly_stores(spark, folder)
+    """Per micro-batch: on-time readings are reduced to the latest per station-hour.
+
+    Hours that the limit still leaves open, by the latest delivery time seen, are
+    live state in ``folder/live``.  Closed hours move to ``folder/closed``, which is
+    only added to; an on-time reading read after its hour has closed goes there and
+    corrects it.  Readings later than the limit go to the side table ``folder/late``.
+    A reading in both places counts once, so a stop between two writes does no harm.
+    Returns the totals per system and hour over everything merged so far.
+    """
+    live, closed, late = hourly_stores(spark, folder)
     version = F.struct("loaded_at", "reading_id")
+    clock: datetime | None = None
+
+    def close_hours(name: str) -> None:
+        rows = live.rows()
+        if clock is not None and rows is not None:
+            done = latest_per_station_hour(rows).where(~is_open(clock, limit_hours))
+            closed.upsert(f"from-live-{name}", done.sortWithinPartitions("hour"))
+            live.compact(lambda rows: latest_per_station_hour(rows).where(is_open(clock, limit_hours)))
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
+        nonlocal clock
         name = epoch_batch(epoch_id)
         rows = batch.dropDuplicates(["reading_id"]).withColumn("hour", F.expr(HOUR_OF))
         rows = rows.withColumn("_on_time", on_time(limit_hours)).cache()
         try:
+            newest = rows.agg(F.max("loaded_at")).first()[0]
+            clock = max((t for t in (clock, newest) if t is not None), default=None)
+            if clock is None:
+                return
             late.upsert(name, rows.where(~F.col("_on_time")).select("reading_id", "system_id", "hour", "loaded_at"))
             latest = rows.where(F.col("_on_time")).groupBy("system_id", "hour", "station_id", "datetime").agg(
                 F.max_by(F.struct("count", "reading_id", "loaded_at"), version).alias("v")
             )
-            kept.upsert(name, latest)
+            live.upsert(name, latest.where(is_open(clock, limit_hours)))
+            closed.upsert(name, latest.where(~is_open(clock, limit_hours)).sortWithinPartitions("hour"))
         finally:
             rows.unpersist()
         if compact_due(epoch_id):
-            kept.compact(latest_per_station_hour)
+            close_hours(name)
             late.compact(distinct_readings)
 
     run_until_caught_up(source.writeStream.foreachBatch(merge), os.path.join(folder, "checkpoint"))
-    return hourly_totals(kept, late)
+    close_hours(uuid.uuid4().hex[:12])
+    return hourly_totals(live, closed, late)
 
 
 def latest_per_station_hour(rows: DataFrame) -> DataFrame:
@@ -245,13 +274,14 @@ def latest_per_station_hour(rows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_totals(kept: KeyedStore, late: KeyedStore) -> DataFrame:
-    spark = kept.spark
-    kept_rows = kept.rows()
+def hourly_totals(live: KeyedStore, closed: KeyedStore, late: KeyedStore) -> DataFrame:
     late_rows = late.rows()
     key = ["system_id", "hour"]
-    if kept_rows is None:
-        kept_rows = spark.createDataFrame(
+    parts = [rows for rows in (live.rows(), closed.rows()) if rows is not None]
+    if parts:
+        kept_rows = reduce(DataFrame.unionByName, parts)
+    else:
+        kept_rows = live.spark.createDataFrame(
             [], "system_id long, hour timestamp_ntz, station_id long, datetime timestamp_ntz, "
             "v struct<count:int, reading_id:long, loaded_at:timestamp_ntz>"
         )
@@ -280,7 +310,7 @@ def stream_hourly_system_totals(spark: SparkSession, data_dir: str, out_dir: str
 
 def late_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The side table of readings dropped as later than the limit."""
-    _, late = hourly_stores(spark, folder)
+    late = hourly_stores(spark, folder)[-1]
     rows = late.rows()
     return rows.dropDuplicates(["reading_id"]).drop(BATCH, "_seq") if rows is not None else None
 
