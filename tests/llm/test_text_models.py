@@ -107,6 +107,15 @@ def test_scores_match_plain_counts_and_beat_them(documents, odd_rows):
     assert score_texts(documents([]), held_out(10)).count() == 0
 
 
+def test_contexts_do_not_vanish_in_a_large_corpus(documents):
+    rng = random.Random(5)
+    phrase = "quiet harbour lantern drifts"
+    rows = [(i, phrase) for i in range(40)]
+    rows += [(i, " ".join(rng.choices([f"w{k}" for k in range(50)], k=20_000))) for i in range(100, 130)]
+    got = [r for r in score_texts(documents(rows), F.col("doc_id") < 10).collect() if r.doc_id < 10]
+    assert len(got) == 10 and all(r.train_tokens > 600_000 and r.score > r.base_score + 8 for r in got)
+
+
 def plain_alignment(item, text):
     best, above = 0, [0] * (len(text) + 1)
     for x in item:

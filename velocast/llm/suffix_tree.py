@@ -1,39 +1,38 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The corpus is read once and kept as numbers: blocks of documents whose words
-are places in the block's own dictionary.  The dictionaries, not the texts, are
-shuffled to count every word of the corpus.
-
-The tree's symbols are the words with at least ``SHARE`` of all tokens and one
-symbol for all others, so neither symbols nor contexts outnumber 1 / SHARE.
-It grows from short contexts to longer ones.  A context of one or two symbols
-stays if what follows it diverges from what follows its shorter suffix by
-``DIVERGENCE`` nats.  Next-symbol distributions are smoothed with those of the
-suffix, and a token is scored by the longest context in the tree.  Inside the
-symbol for other words, a word has its share of their counts; words that the
-corpus lacks share the weight of the words seen once.
+are places in the block's own dictionary.  The tree is a table: each block lists
+its words, pairs and triples of words, and gets back how often the whole corpus
+has them.  Neither the driver nor a task ever holds the whole tree.
+
+It grows from short contexts to longer ones.  A context of one or two words
+needs ``CONTEXT`` occurrences and an edge ``EDGE``, however large the corpus is,
+so more text gives more contexts.  A context stays if what follows it diverges
+from what follows its shorter suffix by ``DIVERGENCE`` nats.  Next-word
+distributions are smoothed with those of the suffix, and a token is scored by the
+longest context in the tree.  Words that the corpus lacks share the weight of the
+words seen once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.language_id import held_out
 from velocast.llm.tables import identified, read_table, stored
-from velocast.llm.words import word_blocks
+from velocast.llm.words import sequence_hashes, word_blocks
 
-SHARE = 1e-4
-EDGE_SHARE = 1e-6
+CONTEXT = 20
+EDGE = 2
 DIVERGENCE = 0.01
 BLOCK_WORDS = 2_000_000
 END = 1  # the hash that stands for the end of a text
-_ID_BITS = 20
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -75,133 +74,124 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-class SuffixTree:
-    """Retained contexts, their edges and the weight each leaves to its suffix.
+class BlockTree:
+    """The part of the tree that one block of documents meets.
 
-    A context is the number of its last symbol plus that of the one before, if
-    any, above it; symbol 0 is every word that has no symbol of its own.
+    ``nodes`` has ``key``, the hash of one to three words, their count ``n`` and,
+    for what comes after them, ``spread`` and ``rest``: an edge's chance is its
+    count over ``spread``, and ``rest`` is the weight left to the shorter context.
     """
 
-    def __init__(self, words: np.ndarray, root: np.ndarray):
-        order = np.argsort(words)
-        self._words, self._symbols = words[order], order + 1
-        self.root = root  # probability of each symbol
-        self.contexts = np.empty(0, np.int64)
-        self.rest = np.empty(0)
-        self.edges = np.empty(0, np.int64)
-        self.chances = np.empty(0)
-
-    def symbols(self, words: np.ndarray) -> np.ndarray:
-        if not len(self._words):
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self._words, words), len(self._words) - 1)
-        return np.where(self._words[at] == words, self._symbols[at], 0)
-
-    @staticmethod
-    def contexts_of(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-        """What precedes each position in ``depth`` symbols, -1 where the text is shorter.
-
-        The end of a text also stands before its start.
+    def __init__(self, block: pa.Table, nodes: pa.Table, tokens: int, unseen: float):
+        self.starts = np.cumsum(np.append(0, block["sizes"][0].values.to_numpy()))
+        codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
+        words = block["words"][0].values.to_numpy().view(np.uint64)
+        keys = nodes["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self._keys = keys[order]
+        # place -1 is what the tree lacks
+        self.n, self._spread, self._rest = (np.append(nodes[c].to_numpy()[order], x) for c, x in (("n", 0), ("spread", np.inf), ("rest", 1.0)))
+        self.tokens = words[codes]
+        self.word = self.places(words)[codes]
+        counts = self.n[self.word]
+        self._alone = np.where(counts > 0, counts * (1 - unseen) / max(tokens, 1), unseen)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.full(len(keys), -1)
+        kinds, of = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(self._keys, kinds), len(self._keys) - 1)
+        return np.where(self._keys[at] == kinds, at, -1)[of]
+
+    def steps(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For contexts of ``depth`` words: hash of each token with its context, places of the context and of the token
+        with one word less before it, and the chance by shorter contexts.
+
+        The end of a text also stands before the next one's start.
         """
-        end = symbols[starts[0] - 1]
-        before = np.append(end, symbols[:-1])
-        if depth == 1:
-            return before + 1
-        first = np.append(end, before[:-1])
-        out = (first + 1 << _ID_BITS) | before + 1
-        out[starts] = -1
-        return out
-
-    def chance(self, symbols: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-        """Probability of each symbol after the longest context that the tree has."""
-        out = self.root[symbols]
-        for own in contexts:  # from short to long
-            if not len(self.contexts):
-                break
-            at = np.minimum(np.searchsorted(self.contexts, own), len(self.contexts) - 1)
-            inside = np.flatnonzero(self.contexts[at] == own)
-            at = at[inside]
-            out[inside] *= self.rest[at]
-            edge = at << _ID_BITS | symbols[inside]
-            place = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
-            known = self.edges[place] == edge
-            out[inside[known]] += self.chances[place[known]]
-        return out
-
-    def grow(self, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray, totals: np.ndarray, depth: int) -> None:
-        """Add the contexts of one depth that pass the divergence test."""
-        if not len(contexts):
-            return
-        shorter = [contexts & ((1 << _ID_BITS) - 1)] if depth > 1 else []
-        before = self.chance(symbols, shorter)
-        own, at = np.unique(contexts, return_inverse=True)
-        total = np.zeros(len(own))
-        total[at] = totals
-        seen = counts / totals
-        left = np.maximum(1 - np.bincount(at, seen, len(own)), 0)
-        left_before = np.maximum(1 - np.bincount(at, before, len(own)), 1e-12)
-        gain = np.bincount(at, seen * np.log(seen / before), len(own)) + left * np.log(np.maximum(left, 1e-12) / left_before)
-        kept = gain >= DIVERGENCE
-        kinds = np.bincount(at, minlength=len(own))
-        chance = counts / (total + kinds)[at]
-        rest = 1 - np.bincount(at, chance, len(own))
-        every = np.concatenate([self.contexts, own[kept]])
-        order = np.argsort(every)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        old, new = len(self.contexts), np.cumsum(kept) - 1
-        self.edges = np.concatenate([
-            place[self.edges >> _ID_BITS] << _ID_BITS | self.edges & ((1 << _ID_BITS) - 1),
-            place[np.minimum(old + new[at[kept[at]]], len(place) - 1)] << _ID_BITS | symbols[kept[at]],
-        ])
-        self.chances = np.concatenate([self.chances, chance[kept[at]]])
-        self.contexts, self.rest = every[order], np.concatenate([self.rest, rest[kept]])[order]
-        order = np.argsort(self.edges)
-        self.edges, self.chances = self.edges[order], self.chances[order]
-
-
-def _block_tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes, dictionary and document starts of one block."""
-    starts = np.cumsum(np.append(0, row["sizes"].values.to_numpy()))
-    return np.frombuffer(row["codes"].as_py(), np.int32), row["words"].values.to_numpy().view(np.uint64), starts
-
-
-def _followers(blocks: DataFrame, tree: SuffixTree, frequent: np.ndarray | None) -> DataFrame:
-    """Counts of symbols after contexts of one symbol, or of two if ``frequent`` lists the pairs to look at."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                codes, words, starts = _block_tokens({n: batch[n][i] for n in ("codes", "words", "sizes")})
-                symbols = tree.symbols(words)[codes]
-                context = tree.contexts_of(symbols, starts[:-1], 1 if frequent is None else 2)
-                use = ~np.repeat(batch["held_out"][i].values.to_numpy(zero_copy_only=False), np.diff(starts))
-                use &= context != 1 if frequent is None else np.isin(context, frequent)
-                own, at = np.unique(context[use], return_inverse=True)
-                pair, counts = np.unique(at << _ID_BITS | symbols[use], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[pair >> _ID_BITS]), pa.array(pair & ((1 << _ID_BITS) - 1)), pa.array(counts)], ["context", "symbol", "n"]
-                )
-
-    found = blocks.select("sizes", "held_out", "codes", "words").mapInArrow(run, "context long, symbol long, n long")
-    return found.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
-
-
-def fit_suffix_tree(blocks: DataFrame, words: DataFrame, tokens: int, unseen: float) -> SuffixTree:
-    """Grow the tree; what reaches the driver is bounded by SHARE and EDGE_SHARE."""
-    frequent = words.filter(F.col("n") >= max(2, SHARE * tokens)).orderBy(F.desc("n"), "word").toPandas()
-    chance = frequent["n"].to_numpy(float) * (1 - unseen) / max(tokens, 1)
-    tree = SuffixTree(frequent["word"].to_numpy(np.int64).view(np.uint64), np.append(max(1 - chance.sum(), 1e-12), chance))
-    pairs = None
+        chance, shorter = self._alone, self.word
+        for width in range(2, depth + 2):
+            grams = sequence_hashes(np.append(np.full(width - 1, END, np.uint64), self.tokens), width)
+            context = np.roll(shorter, 1)
+            if width > 2:
+                context[self.starts[:-1]] = -1
+            if width <= depth:
+                place = self.places(grams)
+                chance, shorter = self._mixed(chance, context, place), place
+        return grams, context, shorter, chance
+
+    def _mixed(self, chance: np.ndarray, context: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return chance * self._rest[context] + self.n[place] / self._spread[context]
+
+    def chance(self) -> np.ndarray:
+        """Probability of each token after the longest context that the tree has."""
+        grams, context, _, chance = self.steps(2)
+        return self._mixed(chance, context, self.places(grams))
+
+    def followers(self, depth: int, held: np.ndarray) -> pa.Table:
+        """What follows contexts of ``depth`` words, counted outside ``held`` texts.
+
+        Leaves out what can't be frequent enough because a part of it is not.
+        """
+        grams, context, shorter, chance = self.steps(depth)
+        use = np.flatnonzero((self.n[context] >= CONTEXT) & (self.n[shorter] >= EDGE))
+        keys, first, at = np.unique(grams[use], return_index=True, return_inverse=True)
+        n = np.bincount(at, ~np.repeat(held, np.diff(self.starts))[use], len(keys)).astype(np.int64)
+        first = use[first]
+        return pa.table({"key": keys.view(np.int64), "n": n, "context": self._keys[context[first]].view(np.int64), "before": chance[first].astype(np.float32)})
+
+
+def _counted(grams: DataFrame, least: int) -> DataFrame:
+    """Each block's keys with their counts in all blocks; ``first`` marks one row of each key."""
+    same = Window.partitionBy("key")
+    return grams.withColumns({"n": F.sum("n").over(same), "first": F.min("block").over(same) == F.col("block")}).filter(F.col("n") >= least)
+
+
+def _with_contexts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give the nodes whose followers pass the divergence test their weights as contexts."""
+    n, before = F.col("n"), F.col("before")
+    contexts = edges.filter("first").groupBy("context").agg(
+        F.sum("n").alias("followed"), F.count(F.lit(1)).alias("kinds"), F.sum(n * F.log(n / before)).alias("told"), F.sum("before").alias("expected")
+    )
+    seen = F.col("followed") / n
+    left = F.greatest(1 - seen, F.lit(1e-12))
+    gain = F.col("told") / n - seen * F.log(n) + left * F.log(left / F.greatest(1 - F.col("expected"), F.lit(1e-12)))
+    spread = n + F.col("kinds")
+    return nodes.join(contexts, nodes["key"] == contexts["context"], "left").select(
+        "block", "key", "n",
+        F.when(gain >= DIVERGENCE, spread.cast("double")).otherwise(float("inf")).alias("spread"),
+        F.when(gain >= DIVERGENCE, 1 - F.col("followed") / spread).otherwise(1.0).alias("rest"),
+    )
+
+
+def fit_suffix_tree(blocks: DataFrame, words: DataFrame, tokens: int, unseen: float) -> DataFrame:
+    """Grow the tree; returns the nodes that each block meets."""
+
+    def followers(depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def run(block: pa.Table, nodes: pa.Table) -> pa.Table:
+            held = block["held_out"][0].values.to_numpy(zero_copy_only=False)
+            found = BlockTree(block, nodes, tokens, unseen).followers(depth, held)
+            return found.add_column(0, "block", pa.array(np.full(len(found), block["block"][0].as_py())))
+
+        return run
+
+    plain = {"spread": F.lit(float("inf")), "rest": F.lit(1.0)}
+    shorter, last = None, words.select("block", "key", "n")
     for depth in (1, 2):
-        edges = stored(_followers(blocks, tree, pairs), f"followers-{depth}")
-        totals = edges.groupBy("context").agg(F.sum("n").alias("total")).filter(F.col("total") >= max(2, SHARE * tokens))
-        found = edges.filter(F.col("n") >= max(2, EDGE_SHARE * tokens)).join(totals, "context").toPandas()
-        context, symbol, n = (found[c].to_numpy(np.int64) for c in ("context", "symbol", "n"))
-        tree.grow(context, symbol, n.astype(float), found["total"].to_numpy(float), depth)
-        likely = (n >= SHARE * tokens) & (symbol > 0)
-        pairs = context[likely] << _ID_BITS | symbol[likely] + 1
-    return tree
+        now = last.withColumns(plain)
+        now = now if shorter is None else shorter.unionByName(now)
+        found = _meet(blocks, now, followers(depth), "block long, key long, n long, context long, before float")
+        edges = _counted(found, EDGE).withColumns({c: F.when(F.col("first"), F.col(c)) for c in ("context", "before")})
+        edges = stored(edges, f"followers-{depth}")
+        grown = _with_contexts(last, edges)
+        shorter = grown if shorter is None else shorter.unionByName(grown)
+        last = edges.select("block", "key", "n")
+    return shorter.unionByName(last.withColumns(plain))
+
+
+def _meet(blocks: DataFrame, nodes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    nodes = nodes.withColumnRenamed("block", "of_block")
+    return blocks.drop("counts").groupBy("block").cogroup(nodes.groupBy("of_block")).applyInArrow(work, schema)
 
 
 def score_texts(docs: DataFrame, held: Column) -> DataFrame:
@@ -217,42 +207,33 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
     """
     docs = identified(docs).withColumn("held_out", held)
     blocks = stored(_numbered(docs), "numbered-blocks")
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "entry"))
-    listed = listed.select("block", "place", F.col("entry.words").alias("word"), F.col("entry.counts").alias("n"))
-    words = stored(listed.filter("n > 0").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, kinds, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
+    listed = blocks.select("block", F.explode(F.arrays_zip("words", "counts")).alias("entry"))
+    listed = listed.select("block", F.col("entry.words").alias("key"), F.col("entry.counts").alias("n"))
+    words = stored(_counted(listed, 1), "word-counts")
+    tokens, kinds, once = words.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     unseen = (once + 1) / (tokens + 2) if tokens else 1.0
-    tree = fit_suffix_tree(blocks, words, tokens, unseen)
-
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        row = {n: block[n][0] for n in ("codes", "words", "sizes")}
-        codes, own, starts = _block_tokens(row)
-        counts = np.zeros(len(own))
-        counts[known["place"].to_numpy()] = known["n"].to_numpy()
-        symbol_of = tree.symbols(own)
-        alone = np.where(counts > 0, counts * (1 - unseen) / max(tokens, 1), unseen)
-        inside = np.log10(np.where(symbol_of > 0, 1.0, np.minimum(alone / tree.root[0], 1.0)))
-        symbols = symbol_of[codes]
-        after = tree.chance(symbols, [tree.contexts_of(symbols, starts[:-1], d) for d in (1, 2)])
+
+    def score(block: pa.Table, nodes: pa.Table) -> pa.Table:
+        tree = BlockTree(block, nodes, tokens, unseen)
+        counts = tree.n[tree.word]
         base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
 
         def sums(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, starts[:-1])
+            return np.add.reduceat(values, tree.starts[:-1])
 
-        sizes = np.diff(starts)
+        sizes = np.diff(tree.starts)
         return pa.table({
             "doc_id": block["doc_ids"][0].values,
             "held_out": block["held_out"][0].values,
             "n_tokens": sizes,
-            "n_known": sums((counts > 0)[codes].astype(np.int64)),
+            "n_known": sums((counts > 0).astype(np.int64)),
             "train_tokens": np.full(len(sizes), tokens),
-            "base_score": sums(base[codes]),
-            "score": sums(np.log10(after) + inside[codes]) if tokens else np.zeros(len(sizes)),
+            "base_score": sums(base),
+            "score": sums(np.log10(tree.chance())) if tokens else np.zeros(len(sizes)),
         })
 
-    known = listed.select("block", "place", "word").join(words, "word").select(F.col("block").alias("of_block"), "place", words["n"])
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.drop("counts").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(score, schema)
+    return _meet(blocks, fit_suffix_tree(blocks, words, tokens, unseen), score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
