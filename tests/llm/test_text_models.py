@@ -152,3 +152,15 @@ def test_edited_items_are_found_and_clean_texts_are_not(spark, documents, odd_ro
     assert {(r.doc_id, r.item_id) for r in got} == want
     assert all(0.5 <= r.score <= 1 and 290 <= r.first_word <= r.last_word < 360 for r in got)
     assert find_test_items(documents(rows), benchmark.limit(0)).count() == 0
+
+
+def test_items_that_share_text_are_all_found(spark, documents):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    passage, line = rng.sample(words, 80), rng.sample(words, 40)
+    items = [(i, " ".join(passage + rng.sample(words, 10))) for i in range(5)]
+    items += [(i, " ".join([*line[:20], f"own{i}", *line[21:]])) for i in range(10, 16)]
+    rows = [(1, " ".join(rng.choices(words, k=200) + passage)), (2, " ".join([*line[:20], "another", *line[21:]])), (3, " ".join(passage[:30]))]
+    got = find_test_items(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, i) for i in range(5)} | {(2, i) for i in range(10, 16)}
+    assert all(r.score == pytest.approx(80 / 90 if r.doc_id == 1 else 38 / 40, abs=0.03) for r in got)

@@ -1,8 +1,10 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
-Sequences of ``SEED`` words that few test items share are looked up in every
-document.  Around each hit the item is aligned locally with the document's
-words, so copies with replaced, added or dropped words still score.
+All sequences of ``SEED`` words of the test items are looked up in every
+document, also those that many items share.  Around each hit the item is aligned
+locally with the document's words, so copies with replaced, added or dropped
+words still score.  Places that have too few of the item's words to reach the
+score in any order are not aligned.
 """
 
 from __future__ import annotations
@@ -19,18 +21,20 @@ from velocast.llm.tables import identified, read_table, union_all
 from velocast.llm.words import sequence_hashes, word_blocks
 
 SEED = 3
-RARE = 3
 SHORTEST = 8
 SCORE = 0.5
 BLOCK_BYTES = 16 << 20
+PAIRS = 1 << 20  # hits and items looked at together
+_PLACE_BITS = 40
 
 
 @dataclass
 class TestItems:
-    """Words of test items and where their rare sequences lie."""
+    """Words of test items and where their sequences lie."""
 
     ids: list
     words: list[np.ndarray]
+    sizes: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
@@ -44,15 +48,8 @@ class TestItems:
         item = np.repeat(np.arange(len(items)), [len(r) for r in runs])
         place = np.concatenate([np.arange(len(r)) for r in runs]) if runs else item
         seeds = np.concatenate(runs) if runs else np.empty(0, np.uint64)
-        owners = np.unique(np.stack([seeds, item.astype(np.uint64)]), axis=1)[0]
-        value, n = np.unique(owners, return_counts=True)
-        if len(value):
-            # an item all of whose sequences are common keeps them all
-            rare = n[np.searchsorted(value, seeds)] <= RARE
-            rare |= np.bincount(item, rare, len(items))[item] == 0
-            seeds, item, place = seeds[rare], item[rare], place[rare]
         order = np.argsort(seeds, kind="stable")
-        return cls([i for i, _ in items], words, seeds[order], item[order], place[order])
+        return cls([i for i, _ in items], words, np.array([len(w) for w in words], np.int64), seeds[order], item[order], place[order])
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -83,18 +80,33 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def _openings(runs: np.ndarray, tests: TestItems) -> tuple[np.ndarray, np.ndarray]:
+    """Items that share a sequence with a document, and where they would begin there in units of their length."""
+    low, high = np.searchsorted(tests.seeds, runs, "left"), np.searchsorted(tests.seeds, runs, "right")
+    hits = np.flatnonzero(high > low)
+    count, found = (high - low)[hits], []
+    for some in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(np.cumsum(count) // PAIRS)) + 1):
+        n = count[some]
+        at = np.repeat(low[hits[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item, begin = tests.item[at], np.repeat(hits[some], n) - tests.place[at]
+        found.append(np.unique(item << _PLACE_BITS | begin // tests.sizes[item] + 1))
+    every = np.unique(np.concatenate(found))
+    return every >> _PLACE_BITS, (every & ((1 << _PLACE_BITS) - 1)) - 1
+
+
 def _search(words: np.ndarray, runs: np.ndarray, tests: TestItems) -> Iterator[tuple[int, float, int, int]]:
     """Items that one document contains: item, score, first and last word."""
-    low, high = np.searchsorted(tests.seeds, runs, "left"), np.searchsorted(tests.seeds, runs, "right")
-    count = high - low
-    at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-    item, begin = tests.item[at], np.repeat(np.arange(len(runs)), count) - tests.place[at]
-    for i in np.unique(item).tolist():
+    items, starts = _openings(runs, tests)
+    kinds, bounds = np.unique(items, return_index=True)
+    for i, those in zip(kinds.tolist(), np.split(starts, bounds[1:])):
         own, size = tests.words[i], len(tests.words[i])
         best = (0, 0, 0)
-        for start in np.unique(begin[item == i] // size).tolist():
+        for start in those.tolist():
             first = max(0, (start - 1) * size)
-            score, a, b = align(own, words[first : (start + 3) * size])
+            around = words[first : (start + 3) * size]
+            if np.isin(own, around).sum() < SCORE * size:
+                continue
+            score, a, b = align(own, around)
             if score > best[0]:
                 best = (score, first + a, first + b)
             if score == size:
