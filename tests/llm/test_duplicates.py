@@ -3,7 +3,9 @@
 import random
 import re
 
-from velocast.llm.near_duplicates import linked, near_duplicates
+import pytest
+
+from velocast.llm.near_duplicates import linked, near_duplicates, shared_keys
 from velocast.llm.repeated_passages import remove_repeated_passages
 from velocast.llm.tables import components
 
@@ -120,3 +122,15 @@ def test_similar_sets_chain(spark):
     sets = [np.arange(a, a + 20, dtype=np.uint64) for a in (0, 1, 2, 3, 50)]
     bounds = np.arange(6) * 20
     assert linked(np.concatenate(sets), bounds, np.full(5, 2**64 - 1, np.uint64), 80).tolist() == [0, 0, 0, 0, 4]
+
+
+def test_pairs_near_a_lower_limit_are_all_found(documents):
+    assert [shared_keys(p) for p in (40, 50, 80)] == [0, 1, 9]
+    rows = []
+    for i in range(150):
+        common = [f"c{i}x{k}" for k in range(100)]
+        rows += [(2 * i + side, " ".join(common + [f"o{i}x{side}x{k}" for k in range(48)])) for side in (0, 1)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(documents(rows), width=1, percent=50).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+    with pytest.raises(ValueError, match="too low"):
+        near_duplicates(documents(rows), percent=40)

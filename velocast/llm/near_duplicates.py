@@ -2,9 +2,10 @@
 
 Each distinct shingle set keeps its ``SKETCH`` smallest hashes (a bottom-k
 sketch from one hash function), and the ``KEYS`` smallest of them are its keys
-in the inverted lists.  Two sets that share 80 % of their shingles have ``SHARED``
-keys in common but for one pair in a million.  So a set can leave out its
-``SHARED`` - 1 most frequent keys and still meet every partner: passages that
+in the inverted lists.  Two sets that share 80 % of their shingles have nine keys
+in common but for one pair in a million; ``shared_keys`` tells the number for
+other limits.  So a set can leave out all but one of that many keys, the most
+frequent ones, and still meet every partner: passages that
 many documents quote make no lists, and a set with enough keys of its own has
 no partner.  Lists of the same documents count once.
 
@@ -20,6 +21,7 @@ becomes a table of pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,11 +34,21 @@ from velocast.llm.words import Words, mix, sequence_hashes, word_blocks
 
 SKETCH = 64
 KEYS = 24
-SHARED = 9
+MISSED = 1e-6
 BLOCK = 1000
 _TOP = np.uint64((1 << 64) - 1)
 
 
+def shared_keys(percent: int) -> int:
+    """How many keys two sets that share ``percent`` of their shingles have in common, but for ``MISSED`` of the pairs."""
+    p, below = percent / 100, 0.0
+    for n in range(KEYS + 1):
+        below += math.comb(KEYS, n) * p**n * (1 - p) ** (KEYS - n)
+        if below > MISSED:
+            return n
+    return KEYS
+
+
 def _shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each document."""
     runs = sequence_hashes(words.hashes, width)
@@ -162,12 +174,12 @@ def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "group", "text").mapInArrow(run, "doc_id long, group long, n_shingles long, sketch binary")
 
 
-def _lists(listed: DataFrame) -> DataFrame:
+def _lists(listed: DataFrame, shared: int) -> DataFrame:
     """The lists that similar sets are sure to meet in: ``key`` and ``doc_id``."""
     sizes = stored(listed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "key-sizes")
     own = Window.partitionBy("doc_id")
     alone = F.col("n_keys") - F.count(F.lit(1)).over(own)
-    most = F.ceil(F.col("n_keys") * (KEYS - SHARED + 1) / KEYS)
+    most = F.ceil(F.col("n_keys") * (KEYS - shared + 1) / KEYS)
     rank = F.row_number().over(own.orderBy("size", "key")) + alone
     rare = stored(listed.join(sizes, "key").withColumn("_kept", rank <= most).filter("_kept").select("key", "doc_id"), "rare-keys")
     same = [F.count(F.lit(1)).alias("size"), *[F.sum(F.xxhash64(F.lit(i), "doc_id").cast("decimal(38,0)")).alias(f"mark_{i}") for i in (0, 1)]]
@@ -184,7 +196,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Null, empty and blank texts have no shingles and stay alone; a text of fewer
     than ``width`` words is one shingle.  Letters A to Z count as lower case.
     Rows without ``doc_id`` are left out.  An empty table gives an empty result.
+    Raises ValueError for a ``percent`` so low that similar texts may share no key.
     """
+    least = shared_keys(percent)
+    if not least:
+        raise ValueError(f"percent={percent} is too low to find all similar texts by {KEYS} keys")
     docs = identified(docs)
     sketched = stored(_sketches(docs, width), "sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
@@ -193,7 +209,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     one_each = sketched.join(first.select(F.col("first_id").alias("doc_id")), "doc_id")
 
     listed = stored(one_each.select("doc_id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key")), "keys")
-    shared = in_blocks(stored(_lists(listed), "lists"), "key", "doc_id", BLOCK)
+    shared = in_blocks(stored(_lists(listed, least), "lists"), "key", "doc_id", BLOCK)
     slack = 5 * (percent * (100 - percent) / SKETCH) ** 0.5
     lists = shared.join(sketched.select("doc_id", "n_shingles", "sketch"), "doc_id")
     likely = components(_chains(lists, ["key", "left_block", "right_block"], int(percent - slack)))
