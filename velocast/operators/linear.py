@@ -78,28 +78,22 @@ class LinearFit:
         return rows
 
 
-ROUNDING = 1e-11
+def _select_columns(g: Gram, p: int, tol: float = 1e-9) -> list[int]:
+    """The first ``p`` columns that are no linear combination of earlier ones.
 
-
-def _select_columns(c: np.ndarray, raw: np.ndarray, tol: float = 1e-9) -> list[int]:
-    """Indices of predictors kept in order; a column whose residual sum of squares
-    after the kept earlier columns is (relatively) zero is aliased.
-
-    ``raw`` has the uncentred sums of squares: what centring leaves below
-    ``ROUNDING`` of them is rounding noise of a constant column."""
+    A column is aliased if its residual sum of squares after the kept earlier
+    columns is (relatively) zero, or no more than the noise of a constant column.
+    """
+    c, noise = g.centered, g.noise
     kept: list[int] = []
-    p = c.shape[0]
     for j in range(p):
-        cjj = c[j, j]
-        if cjj <= ROUNDING * raw[j]:
+        if c[j, j] <= noise[j]:
             continue
+        resid = c[j, j]
         if kept:
-            a = c[np.ix_(kept, kept)]
             v = c[kept, j]
-            resid = cjj - v @ np.linalg.solve(a, v)
-        else:
-            resid = cjj
-        if resid > tol * cjj and resid > ROUNDING * raw[j]:
+            resid = resid - v @ np.linalg.solve(c[np.ix_(kept, kept)], v)
+        if resid > tol * c[j, j] and resid > noise[j]:
             kept.append(j)
     return kept
 
@@ -109,7 +103,7 @@ def ols_from_gram(g: Gram, terms: list[str], with_inference: bool = True) -> Lin
     p = len(terms)
     c = g.centered
     mu = g.mean
-    kept = _select_columns(c[:p, :p], np.diag(g.m))
+    kept = _select_columns(g, p)
     beta = np.zeros(p)
     if kept:
         a = c[np.ix_(kept, kept)]
@@ -158,7 +152,7 @@ def determined(g: Gram, fit: LinearFit, columns: list[Column], tol: float = 1e-6
             gap = columns[j] - F.lit(float(mu[j]))
             for i, a in zip(kept, np.linalg.solve(c[np.ix_(kept, kept)], c[kept, j]) if kept else []):
                 gap = gap - F.lit(float(a)) * (columns[i] - F.lit(float(mu[i])))
-            holds = holds & (F.abs(gap) <= tol * max(1.0, float(np.sqrt(g.m[j, j] / g.n))))
+            holds = holds & (F.abs(gap) <= tol * max(1.0, float(np.hypot(mu[j], np.sqrt(c[j, j] / g.n)))))
     return holds
 
 
@@ -179,49 +173,67 @@ def poisson_irls(
 ) -> LinearFit:
     """Maximum-likelihood Poisson regression with log link and intercept.
 
-    Each iteration aggregates the weighted sums of ``[x, z]`` with weight
-    ``mu`` and working response ``z = eta + (y - mu)/mu``; the driver solves a
-    ``p x p`` system.  Aliased columns are found on the first iteration.
     A row with ``weight`` w and the mean label of w rows counts as those rows.
     """
+    return poisson_by_group(df, terms, label, [], max_iter, tol, weight)[()]
+
+
+def poisson_by_group(
+    df: DataFrame,
+    terms: list[tuple[str, Column]],
+    label: Column,
+    by: list[str],
+    max_iter: int = 50,
+    tol: float = 1e-10,
+    weight: Column | None = None,
+) -> dict[tuple, LinearFit]:
+    """One Poisson regression for each value of the ``by`` columns, all in the same passes.
+
+    Each iteration aggregates the weighted sums of ``[x, z]`` with weight ``mu`` and
+    working response ``z = eta + (y - mu)/mu``; the driver solves a ``p x p`` system
+    for each group.  Aliased columns are found on the first iteration.
+    """
     rows_each = F.lit(1.0) if weight is None else weight
     names = [n for n, _ in terms]
     cols = [c for _, c in terms]
+    p = len(names)
     complete = F.lit(True)
     for c in cols + [label]:
         complete = complete & c.isNotNull()
     rows = df.where(complete)
-    base = cross_products(rows, terms, label, weight=weight)[()]
-    ybar = base.mean[len(names)]
-    current = LinearFit(names, math.log(ybar), [0.0] * len(names))
-    kept = _select_columns(base.centered[: len(names), : len(names)], np.diag(base.m))
-    for j in range(len(names)):
-        if j not in kept:
-            current.coefficients[j] = None
+    base = cross_products(rows, terms, label, weight=weight, by=by)
+    kept = {key: _select_columns(g, p) for key, g in base.items()}
+    fits = {
+        key: LinearFit(names, math.log(g.mean[p]), [0.0 if j in kept[key] else None for j in range(p)], n=g.n)
+        for key, g in base.items()
+    }
     for step in range(max_iter):
         if step == 0:
             # the usual GLM start, mu = y + 0.1: one Newton step from it lands close to the optimum
             mu = label + F.lit(0.1)
             eta = F.log(mu)
         else:
-            eta = F.lit(float(current.intercept))
-            for b, c in zip(current.coefficients, cols):
-                if b:
-                    eta = eta + F.lit(float(b)) * c
+            eta = F.lit(None).cast("double")
+            for key, fit in fits.items():
+                own = F.lit(True)
+                for column, value in zip(by, key):
+                    own = own & F.col(column).eqNullSafe(F.lit(value))
+                eta = F.when(own, fit.predictor(cols)).otherwise(eta)
             mu = F.exp(eta)
         z = eta + (label - mu) / mu
-        g = cross_products(rows, [(n, c) for j, (n, c) in enumerate(terms) if j in kept], z, weight=mu * rows_each)[()]
-        sub = ols_from_gram(g, [names[j] for j in kept], with_inference=False)
-        new_coefs: list[float | None] = [None] * len(names)
-        for idx, j in enumerate(kept):
-            new_coefs[j] = sub.coefficients[idx]
-        change = abs(sub.intercept - current.intercept)
-        for a, b in zip(new_coefs, current.coefficients):
-            if a is not None and b is not None:
-                change = max(change, abs(a - b))
-        current = LinearFit(names, sub.intercept, new_coefs, n=base.n)
-        if step > 0 and change < tol * (1.0 + abs(current.intercept)):
-            return current
+        known = next(iter(base.values())).shift if base else None
+        sums = cross_products(rows, terms, z, weight=mu * rows_each, by=by, shift=known)
+        change = 0.0
+        for key, old in fits.items():
+            sub = ols_from_gram(sums[key].columns([*kept[key], p]), [names[j] for j in kept[key]], with_inference=False)
+            new = LinearFit(names, sub.intercept, [None] * p, n=old.n)
+            for j, b in zip(kept[key], sub.coefficients):
+                new.coefficients[j] = b
+            moved = [abs(a - b) for a, b in zip(new.coefficients, old.coefficients) if a is not None and b is not None]
+            change = max(change, *[x / (1.0 + abs(new.intercept)) for x in (abs(new.intercept - old.intercept), *moved)])
+            fits[key] = new
+        if step > 0 and change < tol or not fits:
+            return fits
     raise RuntimeError(f"Poisson regression did not converge in {max_iter} steps")
 
 
@@ -247,7 +259,7 @@ def standardize(gram: Gram, p: int) -> Standardized:
     mean = gram.mean[:p]
     var = np.diag(cen)[:p] / (n - 1) if n > 1 else np.zeros(p)
     sd = np.sqrt(np.maximum(var, 0.0))
-    keep = np.diag(cen)[:p] > ROUNDING * np.diag(gram.m)[:p]
+    keep = np.diag(cen)[:p] > gram.noise[:p]
     sdk = np.where(keep, sd, 1.0)
     gmat = cen[:p, :p] / np.outer(sdk, sdk) / n
     cvec = cen[:p, p] / sdk / n
@@ -312,6 +324,9 @@ def elastic_net_paths(
                     done[f, i] = True
         if delta < tol:
             break
+    else:
+        if not done.all():
+            raise RuntimeError(f"elastic net did not converge in {max_sweeps} sweeps")
     return b
 
 
@@ -357,3 +372,9 @@ def elastic_net_grid(penalty_levels: int = 10) -> list[tuple[float, float]]:
 def fit_from_standardized(prob: Standardized, terms: list[str], b_row: np.ndarray) -> LinearFit:
     intercept, beta = raw_scale(prob, b_row[None, :])
     return LinearFit(terms, float(intercept[0]), [float(x) for x in beta[0]])
+
+
+def penalized_fit(g: Gram, terms: list[str], penalty: float, mixture: float) -> LinearFit:
+    """Elastic net with one configuration from the sums of ``[x, y]``."""
+    problem = standardize(g, len(terms))
+    return fit_from_standardized(problem, terms, elastic_net_path(problem, np.array([penalty]), np.array([mixture]))[0])

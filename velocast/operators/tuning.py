@@ -12,7 +12,8 @@ with the data.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -53,6 +54,35 @@ def regular_grid(axes: dict[str, Sequence]) -> list[dict]:
     return [dict((n, c[n]) for n in names) for c in out]
 
 
+@dataclass(frozen=True)
+class Range:
+    """Values a parameter can take: evenly spaced, as powers of ten (``scale="log10"``) or as whole numbers (``"whole"``).
+
+    Without ``high`` the upper end comes from the data, such as the number of predictors.
+    """
+
+    low: float
+    high: float | None
+    scale: str = "linear"
+
+    def up_to(self, high: float) -> "Range":
+        return self if self.high is not None else replace(self, high=high)
+
+    def values(self, levels: int) -> list:
+        """``levels`` values from end to end; whole numbers are rounded down and given once."""
+        if self.high is None:
+            raise ValueError("the upper end is not known yet; give it with up_to()")
+        steps = [self.low + (self.high - self.low) * i / max(levels - 1, 1) for i in range(levels)]
+        if self.scale == "whole":
+            return list(dict.fromkeys(int(x) for x in steps))
+        return [10.0**x for x in steps] if self.scale == "log10" else steps
+
+
+def spaced_grid(ranges: Mapping[str, Range], levels: int) -> list[dict]:
+    """Every combination of ``levels`` values of each range."""
+    return regular_grid({name: r.values(levels) for name, r in ranges.items()})
+
+
 def key_text(values: Sequence) -> str:
     return "|".join(str(v) for v in values)
 
@@ -207,6 +237,46 @@ def score_lookup_candidates(
     return combine_partials(partial)
 
 
+def score_models(
+    rows: DataFrame, fold: str, x_cols: list[str], y_col: str, models: Mapping[str, Mapping[int, object]], scales: Mapping[str, tuple[bool, float | None]]
+) -> DataFrame:
+    """Metric sums by ``workflow``, ``config`` and ``fold``, for models of any kind in one pass.
+
+    ``models[workflow][fold]`` has a ``values`` method that predicts a batch under all
+    its configurations.  ``scales`` says whether to take the exponential of outcome and
+    prediction, and the predictions' floor.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast({name: dict(found) for name, found in models.items()})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        configs: dict[str, int] = {}
+        for pdf in batches:
+            for k, part in pdf.groupby(fold, sort=False):
+                x, own = part[x_cols].to_numpy(dtype=float), part[y_col].to_numpy(dtype=float)
+                for name, found in shared.value.items():
+                    y, p = own, found[k].values(x)
+                    exponential, least = scales[name]
+                    if exponential:
+                        y, p = np.exp(y), np.exp(p)
+                    if least is not None:
+                        p = np.maximum(p, least)
+                    key = key_text((int(k), name))
+                    configs[key] = p.shape[1]
+                    _accumulate(acc, key, y, p)
+        yield from _emit(acc, lambda key: np.arange(configs[key], dtype=np.int32))
+
+    sums = combine_partials(rows.select(fold, y_col, *x_cols).mapInPandas(run, PARTIAL_SCHEMA))
+    parts = F.split("key", r"\|", 2)
+    return sums.withColumns({"fold": parts[0].cast("int"), "workflow": parts[1]}).drop("key")
+
+
+def fold_metrics(sums: DataFrame) -> DataFrame:
+    """RMSE, MAE and R-squared of each ``workflow``, ``config`` and ``fold``."""
+    metrics = partial_metrics(sums.withColumn("key", F.struct("workflow", "fold")))
+    return metrics.select("key.workflow", "config", "key.fold", "metric", "estimate")
+
+
 def combine_partials(partial: DataFrame) -> DataFrame:
     return partial.groupBy("key", "config").agg(
         F.sum("n").alias("n"),

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from velocast.functions.columns import clamp_nonnegative, fold_of, timestamp_text
 from velocast.operators.features import basic_design
 from velocast.operators.gram import Gram, cross_products, total
-from velocast.operators.linear import LinearFit, ols_from_gram, poisson_irls
+from velocast.operators.linear import LinearFit, ols_from_gram, penalized_fit, poisson_irls
 from velocast.operators.quantiles import group_quantiles
-from velocast.operators.recipe import elastic_net
 from velocast.plans.common import materialize, run_folder, scoring_table, training_table
 from velocast.plans.forecasts import predictor_guard
 
@@ -91,7 +90,7 @@ def refit_or_keep_by_month(spark: SparkSession, data_dir: str, out_dir: str | No
         return {
             "linear": ols_from_gram(total(earlier(plain_sums)), names, with_inference=False),
             "poisson": poisson_irls(vectors.where(F.col("month") < F.lit(before)), plain, F.col("mean"), weight=F.col("n")),
-            "ridge": elastic_net(1e-10, 0.0)(total(earlier(log_sums)), names),
+            "ridge": penalized_fit(total(earlier(log_sums)), names, 1e-10, 0.0),
         }
 
     kept = fits(KEPT_BEFORE)

@@ -155,7 +155,7 @@ def per_system_fits(spark: SparkSession, data_dir: str) -> dict[tuple, tuple[Lin
     for key, g in grams.items():
         fit = ols_from_gram(g, names, with_inference=False)
         present: dict[str, list[str]] = {}
-        sums = dict(zip(names, g.s[: len(names)]))
+        sums = dict(zip(names, g.n * g.mean))
         for c, levels in FACTOR_LEVELS.items():
             counts = {lv: sums[f"{c}{lv}"] for lv in levels[1:]}
             counts[levels[0]] = g.n - sum(counts.values())
