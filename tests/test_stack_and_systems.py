@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from velocast.operators import stacking
 from velocast.operators.features import basic_design
-from velocast.operators.stacking import blend, fold_cross_products, held_out_rmse, nonnegative_lasso
+from velocast.operators.models import OUTCOME
 from velocast.operators.tuning import partial_metrics, prediction_metrics, score_linear_candidates
 from velocast.plans import forecasts, penalized, stations
 from velocast.plans.common import training_table
@@ -13,44 +14,58 @@ from velocast.plans.common import training_table
 
 @pytest.fixture(scope="module")
 def candidates():
-    """Made-up candidate predictions: two that help, one that hurts, one of noise."""
+    """Made-up candidate predictions: two that help, one that hurts, one of noise and a copy of the first."""
     rng = np.random.default_rng(5)
     y = rng.normal(3, 1, 400)
     p = np.column_stack([y + rng.normal(0, 0.4, 400), y + rng.normal(0, 0.6, 400), -y, rng.normal(0, 1, 400)])
-    return np.arange(400) % 4, p, y
+    return np.column_stack([p, p[:, 0]]), y
 
 
-def test_fold_sums_match_numpy(spark, candidates):
-    fold, p, y = candidates
-    rows = [(int(f), [float(x) for x in a], float(b)) for f, a, b in zip(fold, p, y)]
-    wide = spark.createDataFrame(rows, "fold int, predictions array<double>, log_count double").repartition(7)
-    found = fold_cross_products(wide, 4)
-    z = np.column_stack([p, y])
-    assert sorted(found) == [0, 1, 2, 3]
-    for k, (n, s, m) in found.items():
-        own = z[fold == k]
-        assert n == len(own)
-        np.testing.assert_allclose(s, own.sum(0))
-        np.testing.assert_allclose(m, own.T @ own)
+@pytest.fixture(scope="module")
+def held_out(spark, candidates):
+    rows = [(i, [float(x) for x in a], float(b)) for i, (a, b) in enumerate(zip(*candidates))]
+    return spark.createDataFrame(rows, f"reading_id long, predictions array<double>, {OUTCOME} double").repartition(7)
 
 
-def test_blend_weights_are_nonnegative_and_optimal(candidates):
-    fold, p, y = candidates
+def plain_sums(p, y):
     z = np.column_stack([p, y])
-    sums = {k: (float((fold == k).sum()), z[fold == k].sum(0), z[fold == k].T @ z[fold == k]) for k in range(4)}
-    penalty, intercept, weights, _ = blend(sums)
-    assert (weights >= 0).all() and weights[0] > weights[1] > 0 and weights[2] == 0
-    slope = p.T @ (y - intercept - p @ weights) / len(y)
-    np.testing.assert_allclose(slope[weights > 0], penalty, atol=1e-7)
-    assert (slope[weights == 0] <= penalty + 1e-7).all()
+    return stacking.Sums(float(len(z)), z.mean(0), np.cov(z.T, bias=True))
+
+
+def test_candidates_that_predict_the_same_count_once(held_out, candidates):
+    found = stacking.prediction_sums(held_out, "reading_id", 5)[0]
+    plain = plain_sums(*candidates)
+    np.testing.assert_allclose(found.mean, plain.mean)
+    np.testing.assert_allclose(found.spread, plain.spread, atol=1e-12)
+    chosen = stacking.different(found)
+    assert chosen.tolist() == [0, 1, 2, 3]
+    b0, w = stacking.nonnegative_lasso(found, 0.01)
+    b1, fewer = stacking.nonnegative_lasso(found.columns(np.append(chosen, 5)), 0.01)
+    p = candidates[0]
+    np.testing.assert_allclose(b0 + p @ w, b1 + p[:, :4] @ fewer, atol=1e-6)
+
+
+def test_bootstraps_equal_a_loop_of_resampled_tables(held_out, candidates):
+    (p, y), chosen, penalties = candidates, np.arange(4), [0.001, 0.1]
+    errors = stacking.penalty_errors(stacking.prediction_sums(held_out, "reading_id", 5, chosen, 3), penalties)
+    for b in range(3):
+        drawn = stacking.times_drawn(np.arange(400), b)
+        assert 0.3 < (drawn == 0).mean() < 0.45 and 340 < drawn.sum() < 460
+        again, out = np.repeat(np.arange(400), drawn), drawn == 0
+        for i, penalty in enumerate(penalties):
+            b0, w = stacking.nonnegative_lasso(plain_sums(p[again][:, :4], y[again]), penalty)
+            assert errors[b, i] == pytest.approx(np.sqrt(np.mean((y[out] - b0 - p[out][:, :4] @ w) ** 2)))
+    assert stacking.best_penalty(np.array([[2.0, 1.0, 1.0]]), [0.1, 0.01, 0.001]) == 1
 
 
-def test_held_out_error_from_sums_equals_error_of_rows(candidates):
-    _, p, y = candidates
-    z = np.column_stack([p, y])
-    b0, w = nonnegative_lasso(400.0, z.sum(0), z.T @ z, [0.01, 0.1])
-    direct = [np.sqrt(np.mean((y - b - p @ x) ** 2)) for b, x in zip(b0, w)]
-    np.testing.assert_allclose(held_out_rmse(400.0, z.sum(0), z.T @ z, b0, w), direct)
+def test_blend_weights_are_nonnegative_and_optimal(candidates):
+    p, y = candidates[0][:, :4], candidates[1]
+    for penalty in (1e-6, 0.01, 0.3, 10.0):
+        intercept, weights = stacking.nonnegative_lasso(plain_sums(p, y), penalty)
+        assert (weights >= 0).all() and weights[2] == 0
+        slope = (p - p.mean(0)).T @ (y - intercept - p @ weights) / len(y)
+        np.testing.assert_allclose(slope[weights > 0], penalty, atol=1e-7)
+        assert (slope[weights == 0] <= penalty + 1e-7).all()
 
 
 def test_metrics_of_worked_values(spark):

@@ -5,10 +5,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from velocast.functions.columns import fold_of
 from velocast.operators import recipe as r
+from velocast.operators.features import BASIC_PREDICTORS, basic_design
 from velocast.operators.linear import ols, poisson_irls
 from velocast.operators.models import ElasticNet, Tree
 from velocast.operators.tuning import Range, spaced_grid
+from velocast.plans import comparisons
+from velocast.plans.common import training_table
 
 FOLD = "cast(visit % 4 as int)"
 
@@ -101,3 +105,34 @@ def test_grids_come_from_ranges():
     assert Range(1, 3, "whole").values(5) == [1, 2, 3] and Range(0, 1).values(1) == [0]
     with pytest.raises(ValueError):
         Range(1, None).values(3)
+
+
+@pytest.fixture(scope="module")
+def importance(spark, sf0001):
+    return comparisons.predictor_importance(spark, sf0001).toPandas().set_index("left_out")
+
+
+def test_free_docks_lie_within_what_stations_have(spark, sf0001):
+    docks = comparisons.forecast_free_docks(spark, sf0001).toPandas()
+    wanted = spark.read.parquet(f"{sf0001}/demand_test.parquet").select("reading_id").distinct().count()
+    assert len(docks) == docks["reading_id"].nunique() == wanted
+    highest = spark.read.parquet(f"{sf0001}/stations.parquet").agg(F.max("capacity")).first()[0]
+    assert docks["tree"].notna().any() and docks["tree"].dropna().between(0, highest).all()
+    assert (docks["linear"].dropna() >= 0).all() and (docks["poisson"].dropna() > 0).all()
+
+
+def test_each_predictor_is_left_out_once(importance):
+    assert set(importance.index) == {"none", *BASIC_PREDICTORS}
+    assert importance.loc["hour", "tree"] > importance.loc["none", "tree"]
+
+
+def test_linear_importance_equals_refits(spark, sf0001, importance):
+    table = training_table(spark, sf0001, drop_leaking=True)
+    rows = table.select(fold_of("reading_id", 5).alias("fold"), F.col("count").cast("double").alias("y"), *[c.alias(n) for n, c in basic_design()]).dropna().toPandas()
+    names = [n for n, _ in basic_design() if not n.startswith("season")]
+    errors = []
+    for k in range(5):
+        fit, held = rows[rows["fold"] != k], rows[rows["fold"] == k]
+        beta = np.linalg.lstsq(np.column_stack([np.ones(len(fit)), fit[names]]).astype(float), fit["y"], rcond=None)[0]
+        errors.append((held["y"] - np.maximum(np.column_stack([np.ones(len(held)), held[names]]).astype(float) @ beta, 0)) ** 2)
+    assert importance.loc["season", "linear"] == pytest.approx(np.sqrt(pd.concat(errors).mean()), rel=1e-6)

@@ -191,7 +191,8 @@ def poisson_by_group(
 
     Each iteration aggregates the weighted sums of ``[x, z]`` with weight ``mu`` and
     working response ``z = eta + (y - mu)/mu``; the driver solves a ``p x p`` system
-    for each group.  Aliased columns are found on the first iteration.
+    for each group.  Aliased columns are found on the first iteration.  The fit is
+    done when no group's linear predictor moves by more than ``tol``.
     """
     rows_each = F.lit(1.0) if weight is None else weight
     names = [n for n, _ in terms]
@@ -229,8 +230,11 @@ def poisson_by_group(
             new = LinearFit(names, sub.intercept, [None] * p, n=old.n)
             for j, b in zip(kept[key], sub.coefficients):
                 new.coefficients[j] = b
-            moved = [abs(a - b) for a, b in zip(new.coefficients, old.coefficients) if a is not None and b is not None]
-            change = max(change, *[x / (1.0 + abs(new.intercept)) for x in (abs(new.intercept - old.intercept), *moved)])
+            # how far the linear predictor moves, on average over the rows: collinear columns don't disturb it
+            step_by = np.array([(b or 0.0) - (a or 0.0) for a, b in zip(old.coefficients, new.coefficients)])
+            level = new.intercept - old.intercept + step_by @ base[key].mean[:p]
+            spread = step_by @ base[key].centered[:p, :p] @ step_by / base[key].n
+            change = max(change, abs(level), math.sqrt(max(spread, 0.0)))
             fits[key] = new
         if step > 0 and change < tol or not fits:
             return fits

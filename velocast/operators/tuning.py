@@ -204,39 +204,6 @@ def _emit(acc: dict, ids_of) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(frame)
 
 
-def score_lookup_candidates(
-    spark: SparkSession,
-    df: DataFrame,
-    key_cols: list[str],
-    index_col: str,
-    y_col: str,
-    tables: dict[tuple, tuple[np.ndarray, np.ndarray]],
-) -> DataFrame:
-    """Partial metric sums of candidates whose prediction is a table lookup.
-
-    ``tables[key] = (values (L, K), config ids (K,))``: row ``i`` of the table
-    holds the K candidates' predictions for index ``i`` (a tree leaf).  The
-    tables are broadcast; their size is bounded by the tree size, not the data.
-    """
-    shared = spark.sparkContext.broadcast({key_text(k): (np.asarray(v, dtype=float), np.asarray(ids, dtype=np.int32)) for k, (v, ids) in tables.items()})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lookup = shared.value
-        acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for values, part in pdf.groupby(key_cols, sort=False):
-                key = key_text(values)
-                if key in lookup:
-                    leaf = part[index_col].to_numpy(dtype=np.int64)
-                    _accumulate(acc, key, part[y_col].to_numpy(dtype=float), lookup[key][0][leaf])
-        yield from _emit(acc, lambda key: lookup[key][1])
-
-    partial = df.where(F.col(y_col).isNotNull()).select(*key_cols, index_col, y_col).mapInPandas(run, PARTIAL_SCHEMA)
-    return combine_partials(partial)
-
-
 def score_models(
     rows: DataFrame, fold: str, x_cols: list[str], y_col: str, models: Mapping[str, Mapping[int, object]], scales: Mapping[str, tuple[bool, float | None]]
 ) -> DataFrame:
