@@ -2,14 +2,21 @@
 
 Each profile is a fixed number of aggregate passes whatever the data size:
 bounds (min/max) first, then one grouped count over bin or level keys.
-Wide moment sums are built as SQL text so the plan is created with a
-handful of gateway calls.
+``table_profile`` describes any table from its column types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, DecimalType, FractionalType, NumericType, StringType, StructType
+
+from velocast.operators.gram import cross_products
 
 BINS = 30
 
@@ -92,28 +99,129 @@ def level_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 def correlations(df: DataFrame, variables: dict[str, F.Column]) -> DataFrame:
     """Pearson correlation of every ordered pair of variables (diagonal included).
 
-    One aggregate of sums, cross sums, minima and maxima; ``r`` is NULL when
-    either variable is constant.
+    Rows that lack a variable are left out.  One pass of matrix products; ``r`` is
+    NULL when either variable is constant.
     """
     names = list(variables)
-    k = len(names)
-    base = df.select(*[variables[n].cast("double").alias(f"_v{i}") for i, n in enumerate(names)])
-    exprs = ["count(1) AS _n"]
-    exprs += [f"sum(_v{i}) AS _s{i}" for i in range(k)]
-    exprs += [f"min(_v{i}) AS _lo{i}" for i in range(k)] + [f"max(_v{i}) AS _hi{i}" for i in range(k)]
-    exprs += [f"sum(_v{i} * _v{j}) AS _m{i}_{j}" for i in range(k) for j in range(i, k)]
-    row = base.agg(*[F.expr(e) for e in exprs]).first().asDict()
-    n = row["_n"]
     rows = []
-    for i in range(k):
-        for j in range(k):
-            a, b = min(i, j), max(i, j)
-            if n == 0 or row[f"_lo{i}"] == row[f"_hi{i}"] or row[f"_lo{j}"] == row[f"_hi{j}"]:
-                rows.append((names[i], names[j], None))
-                continue
-            cov = row[f"_m{a}_{b}"] - row[f"_s{a}"] * row[f"_s{b}"] / n
-            vi = row[f"_m{i}_{i}"] - row[f"_s{i}"] ** 2 / n
-            vj = row[f"_m{j}_{j}"] - row[f"_s{j}"] ** 2 / n
-            r = 1.0 if i == j else max(-1.0, min(1.0, cov / (vi * vj) ** 0.5))
-            rows.append((names[i], names[j], float(r)))
+    if names:
+        *terms, last = variables.items()
+        sums = cross_products(df, terms, last[1].cast("double")).get(())
+        known = np.zeros(len(names), bool)
+        if sums is not None:
+            c = sums.centered
+            known = np.diag(c) > sums.noise
+            size = np.sqrt(np.where(known, np.diag(c), 1.0))
+            r = np.clip(c / np.outer(size, size), -1.0, 1.0)
+            np.fill_diagonal(r, 1.0)
+        rows = [(x, y, float(r[i, j]) if known[i] and known[j] else None) for i, x in enumerate(names) for j, y in enumerate(names)]
     return df.sparkSession.createDataFrame(rows, "column_x string, column_y string, r double")
+
+
+@dataclass(frozen=True)
+class Kinds:
+    """Columns of a table by how they can be described."""
+
+    discrete: list[str]
+    continuous: list[str]
+    times: list[str]
+
+    @property
+    def all(self) -> list[str]:
+        return self.discrete + self.continuous + self.times
+
+
+def column_kinds(schema: StructType, codes: Collection[str] = (), ids: str = "_id") -> Kinds:
+    """Text and ``codes`` are discrete, dates and times are times, other plain values continuous.
+
+    Leaves out columns whose name ends in ``ids``, and nested ones.
+    """
+    kinds = Kinds([], [], [])
+    for f in schema.fields:
+        if f.name.endswith(ids):
+            continue
+        if f.name in codes or isinstance(f.dataType, StringType):
+            kinds.discrete.append(f.name)
+        elif isinstance(f.dataType, DatetimeType):
+            kinds.times.append(f.name)
+        elif isinstance(f.dataType, (NumericType, BooleanType)):
+            kinds.continuous.append(f.name)
+    return kinds
+
+
+def few_levels(df: DataFrame, columns: list[str], most: int) -> dict[str, list]:
+    """The distinct values, in order, of each column that has between one and ``most`` of them.
+
+    A task stops listing a column once it has seen more, so little leaves the tasks
+    however many values a column has.
+    """
+    if not columns:
+        return {}
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: dict[str, set] = {c: set() for c in columns}
+        for pdf in batches:
+            for c, values in seen.items():
+                if len(values) <= most:
+                    values.update(pdf[c].dropna().unique()[: most + 1])
+        yield pd.DataFrame([(c, v) for c, values in seen.items() for v in sorted(values)[: most + 1]], columns=["column", "level"]).astype(str)
+
+    levels = df.select(*[F.col(c).cast("string").alias(c) for c in columns]).mapInPandas(run, "column string, level string").distinct()
+    place = F.row_number().over(Window.partitionBy("column").orderBy("level"))
+    found: dict[str, list] = {}
+    for column, level in levels.withColumn("place", place).filter(F.col("place") <= most + 1).select("column", "level").collect():
+        found.setdefault(column, []).append(level)
+    return {c: sorted(found[c]) for c in columns if c in found and len(found[c]) <= most}
+
+
+def overview(df: DataFrame, kinds: Kinds) -> DataFrame:
+    """``metric, value``: rows, columns of each kind, empty columns, complete rows and missing cells."""
+    columns = kinds.all
+    complete = F.lit(True)
+    for c in columns:
+        complete = complete & F.col(c).isNotNull()
+    n, whole, *present = df.agg(F.count(F.lit(1)), F.count_if(complete), *[F.count(c) for c in columns]).first()
+    metrics = {
+        "rows": n,
+        "columns": len(columns),
+        "discrete_columns": len(kinds.discrete),
+        "continuous_columns": len(kinds.continuous) + len(kinds.times),
+        "all_missing_columns": present.count(0),
+        "complete_rows": whole,
+        "missing_cells": n * len(columns) - sum(present),
+        "total_cells": n * len(columns),
+    }
+    return df.sparkSession.createDataFrame(list(metrics.items()), "metric string, value bigint")
+
+
+MOST_BARS, MOST_CORRELATED = 50, 20
+
+
+def table_profile(df: DataFrame, codes: Collection[str] = ()) -> DataFrame:
+    """Describe any table: ``panel, x, y, bin, lo, hi, value``.
+
+    Panels are ``overview`` (x is the metric), ``histogram`` of continuous columns,
+    ``bar`` (rows per level) of discrete columns with at most ``MOST_BARS`` levels, and
+    ``correlation`` of continuous columns and of each level of discrete columns with
+    at most ``MOST_CORRELATED``, over the rows that have them all.  NaN counts as NULL;
+    dates, times and empty columns are in the overview only.
+    """
+    df = df.withColumns({f.name: F.when(~F.isnan(f.name), F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, FractionalType) and not isinstance(f.dataType, DecimalType)})
+    kinds = column_kinds(df.schema, codes)
+    levels = few_levels(df, kinds.discrete, MOST_BARS)
+    bounds = column_bounds(df, kinds.continuous) if kinds.continuous else {}
+    numbers = [c for c in kinds.continuous if bounds[c][0] is not None]
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def panel(rows: DataFrame, name: str, x: str, value: str, y: F.Column = text, bin: F.Column | None = None, lo: F.Column = number, hi: F.Column = number) -> DataFrame:
+        return rows.select(F.lit(name).alias("panel"), F.col(x).alias("x"), y.alias("y"), (F.lit(None).cast("int") if bin is None else bin).alias("bin"), lo.alias("lo"), hi.alias("hi"), F.col(value).cast("double").alias("value"))
+
+    out = panel(overview(df, kinds), "overview", "metric", "value")
+    if numbers:
+        out = out.unionByName(panel(histograms(df, numbers), "histogram", "column", "n", bin=F.col("bin"), lo=F.col("lo"), hi=F.col("hi")))
+    if levels:
+        out = out.unionByName(panel(level_counts(df, list(levels)), "bar", "column", "n", y=F.col("level")))
+    few = [c for c, own in levels.items() if len(own) <= MOST_CORRELATED]
+    whole = df.dropna(subset=numbers + few) if numbers + few else df.limit(0)
+    variables = {c: F.col(c) for c in numbers} | {f"{c}_{x}": (F.col(c).cast("string") == x).cast("double") for c, own in few_levels(whole, few, MOST_CORRELATED).items() for x in own}
+    return out.unionByName(panel(correlations(whole, variables), "correlation", "column_x", "r", y=F.col("column_y")))

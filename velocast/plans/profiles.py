@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from velocast.functions.columns import CODED_COLUMNS, YES_NO_LABELS, label_factor
 from velocast.operators.features import basic_columns
-from velocast.operators.profiling import correlations, density_2d, histograms, level_counts
+from velocast.operators.profiling import column_kinds, correlations, density_2d, histograms, level_counts, overview, table_profile
+from velocast.sources.tables import read_table
 from velocast.plans.common import TRAINING_STATUS_SQL, current_table, materialize, no_nan, run_folder, training_table
 
 CONTINUOUS = ["temp", "atemp", "humidity", "windspeed", "casual", "registered", "count"]
@@ -26,26 +27,8 @@ def current_profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, column kinds, all-missing columns, complete rows and missing cells."""
-    rows = current_profile_rows(spark, data_dir)
-    complete = F.lit(True)
-    for c in OVERVIEW_COLUMNS:
-        complete = complete & F.col(c).isNotNull()
-    aggs = [F.count(F.lit(1)).alias("rows"), F.count_if(complete).alias("complete")]
-    aggs += [F.count(c).alias(f"nn_{c}") for c in OVERVIEW_COLUMNS]
-    r = rows.agg(*aggs).first()
-    n = r["rows"]
-    nonnull = [r[f"nn_{c}"] for c in OVERVIEW_COLUMNS]
-    metrics = [
-        ("rows", n),
-        ("columns", len(OVERVIEW_COLUMNS)),
-        ("discrete_columns", len(CODED_COLUMNS)),
-        ("continuous_columns", len(OVERVIEW_COLUMNS) - len(CODED_COLUMNS)),
-        ("all_missing_columns", sum(1 for v in nonnull if v == 0)),
-        ("complete_rows", r["complete"]),
-        ("missing_cells", sum(n - v for v in nonnull)),
-        ("total_cells", n * len(OVERVIEW_COLUMNS)),
-    ]
-    return spark.createDataFrame([(m, int(v)) for m, v in metrics], "metric string, value bigint")
+    rows = current_profile_rows(spark, data_dir).select(*OVERVIEW_COLUMNS)
+    return overview(rows, column_kinds(rows.schema, CODED_COLUMNS))
 
 
 def _correlation(rows: DataFrame) -> DataFrame:
@@ -117,6 +100,21 @@ def profile_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.unpersist()
 
 
+FEED_TABLES = ["systems", "stations", "demand_test", "station_status"]
+
+
+def profile_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each table that comes with the labelled readings, one row per value of its first column."""
+    folder = run_folder(spark, "profile_feed_tables", None)
+    out = None
+    for name in FEED_TABLES:
+        rows = read_table(spark, data_dir, name)
+        rows = materialize(spark, rows.dropDuplicates(rows.columns[:1]), folder, name, cache=False)
+        part = table_profile(rows, CODED_COLUMNS).select(F.lit(name).alias("table"), "*")
+        out = part if out is None else out.unionByName(part)
+    return materialize(spark, out, folder, "profiles", cache=False)
+
+
 def _written(spark: SparkSession, df: DataFrame) -> DataFrame:
     return materialize(spark, df, run_folder(spark, "profile_training_table", None), "profile", cache=False)
 
