@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.language_id import held_out
-from velocast.llm.tables import identified, read_table, stored
+from velocast.llm.tables import freed_shuffles, identified, read_table, stored
 from velocast.llm.words import sequence_hashes, word_blocks
 
 CONTEXT = 20
@@ -209,7 +209,8 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
     blocks = stored(_numbered(docs), "numbered-blocks")
     listed = blocks.select("block", F.explode(F.arrays_zip("words", "counts")).alias("entry"))
     listed = listed.select("block", F.col("entry.words").alias("key"), F.col("entry.counts").alias("n"))
-    words = stored(_counted(listed, 1), "word-counts")
+    with freed_shuffles(docs.sparkSession):
+        words = stored(_counted(listed, 1), "word-counts")
     tokens, kinds, once = words.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
     unseen = (once + 1) / (tokens + 2) if tokens else 1.0
 
@@ -233,7 +234,9 @@ def score_texts(docs: DataFrame, held: Column) -> DataFrame:
         })
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _meet(blocks, fit_suffix_tree(blocks, words, tokens, unseen), score, schema)
+    with freed_shuffles(docs.sparkSession):
+        nodes = fit_suffix_tree(blocks, words, tokens, unseen)
+    return _meet(blocks, nodes, score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
