@@ -28,8 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop texts in no language that the labelled documents teach.
 
     These are texts without a letter, null texts, and texts that cost about as
-    much under the best language model as random bytes would.
+    much under the best language model as random bytes would.  Without labelled
+    documents no language is known, and all documents stay.
     """
+    if docs.filter("lang is not null and text is not null").isEmpty():
+        return docs.filter("doc_id is not null")
     found = identify_languages(docs, fit_languages(docs))
     known = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") <= MOST_BITS_PER_BYTE))
     return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -43,11 +46,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def keep_new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop documents that lose every word."""
-    found = remove_repeated_passages(docs).filter("n_removed > 0").withColumnRenamed("doc_id", "_id")
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left").filter("_id is null or n_removed < n_words")
-    text = F.coalesce("kept_text", "text")
-    n_chars = F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("kept_text"))
-    return joined.withColumns({"text": text, "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    found = remove_repeated_passages(docs).filter("n_removed > 0").alias("found")
+    joined = docs.alias("docs").join(found, F.col("docs.doc_id") == F.col("found.doc_id"), "left")
+    cut = F.col("found.doc_id").isNotNull()
+    columns = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    columns["text"] = F.when(cut, F.col("found.kept_text")).otherwise(columns["text"])
+    columns["n_chars"] = F.when(cut, F.length("found.kept_text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    left = joined.filter(~cut | (F.col("found.n_removed") < F.col("found.n_words")))
+    return left.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def keep_without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
