@@ -82,3 +82,13 @@ def test_rules_and_model(spark):
         assert (got[i].host, got[i].path, got[i].rule) == (host, path, rule) and verdict in (None, got[i].verdict)
     assert [got[i].verdict for i in range(len(urls) - 40, len(urls))] == ["allow"] * 20 + ["block"] * 20
     assert filter_urls(spark.createDataFrame(rows, "page_id long, url string, gram string, verdict string").limit(0), RULES).count() == 0
+
+
+def test_models_judge_whole_urls(spark):
+    # made-up URLs: only the part after ? or the whole text without :// tells them apart
+    rows = [(i, f"http://shop.com/item?plain={i}") for i in range(40)] + [(100 + i, f"http://shop.net/es/item?zqzq={i}zq") for i in range(40)]
+    rows += [(200, "http://other.org/item?zqzqzqzqzq"), (201, "http://other.org/item?plain=77"), (202, "zqzqzqzqzqzqzq"), (203, None), (204, "")]
+    got = {r.page_id: r for r in filter_urls(spark.createDataFrame(rows, "page_id long, url string"), RULES).collect()}
+    assert got[200].verdict == "block" and got[201].verdict == "allow"
+    assert got[202].verdict == "block" and (got[202].host, got[202].path, got[202].rule) == ("", "", None)
+    assert got[203].verdict == got[204].verdict == "allow" and got[203].score is None

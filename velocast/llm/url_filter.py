@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from velocast.llm.tables import read_table, stored
 
 ORDER = 3
-BROADCAST_ROWS = 500_000
 CLASSES = ("allow", "block")
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 
@@ -75,21 +74,21 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame
     Returns ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict`` and ``score``, the log-likelihood difference per character less
     the threshold halfway, in standard deviations, between accepted and rejected
-    URLs.  URLs without host and path, and all URLs if the rules accept or reject
+    URLs.  The models judge the whole URL, also what follows ``?`` or ``#`` and URLs
+    without ``://``.  Null and empty URLs, and all URLs if the rules accept or reject
     none, have no score and are allowed.
     """
     host, path = host_and_path(F.col("url"))
-    parts = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path")).withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit(""))})
-    parts = parts.withColumn("_found", first_rule(rules)).select("page_id", "host", "path", "_found.*")
-    text = F.concat(F.lit("\n" * ORDER), "host", "path")
+    empty = F.lit("")
+    parts = pages.select(F.col("page_id").cast("long"), F.coalesce(host, empty).alias("host"), F.coalesce(path, empty).alias("path"), F.coalesce("url", empty).alias("url"))
+    parts = parts.withColumn("_found", first_rule(rules)).select("page_id", "host", "path", "url", "_found.*")
+    text = F.concat(F.lit("\n" * ORDER), "url")
     every = F.transform(F.sequence(F.lit(1), F.length(text) - ORDER), lambda i: F.substring(text, i, ORDER + 1))
-    filled = parts.filter("host <> '' or path <> ''")
+    filled = parts.filter("url <> ''")
     letters = filled.select("page_id", "verdict", F.explode(every).alias("gram"))
 
     grams = stored(letters.groupBy("gram").agg(*[F.count_if(F.col("verdict") == c).alias(c) for c in CLASSES]), "url-characters")
     model = stored(_chances(grams), "url-model")
-    if model.count() <= BROADCAST_ROWS:
-        model = F.broadcast(model)
     scores = stored(letters.join(model, "gram").groupBy("page_id").agg(F.avg("gain").alias("gain"), F.first("verdict").alias("by_rule")), "url-scores")
     mean, spread = ({c: f(F.when(F.col("by_rule") == c, F.col("gain"))) for c in CLASSES} for f in (F.avg, F.stddev_pop))
     allow, block, allow_spread, block_spread = scores.agg(*mean.values(), *spread.values()).first()
