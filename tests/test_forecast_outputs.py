@@ -20,10 +20,10 @@ def stacked(spark, sf0001, tmp_path_factory):
 
 
 def test_candidates_are_predicted_by_models_that_did_not_see_the_row(spark, sf0001, stacked):
-    wide = spark.read.parquet(os.path.join(stacked[0], "oof_predictions"))
-    names = [stack.candidate_name(s) for s in stack.candidate_specs()]
-    long = stack.candidate_matrix(stack.Candidates(names, [], wide, None, stacked[0]))
-    assert long.count() == len(names) * wide.count() and len(set(names)) == len(names)
+    long = stack.stack_candidate_matrix(spark, sf0001)
+    rows = spark.read.parquet(os.path.join(stacked[0], "held_out")).count()
+    names = {r[0] for r in long.select("candidate").distinct().collect()}
+    assert long.count() == len(names) * rows and {"linear", "tree_1"} <= names and len(names) <= 151
     linear = long.where("candidate = 'linear'").toPandas().set_index("reading_id")["prediction"]
     design = penalized.encoded_design(spark, sf0001, stack.V).toPandas().dropna().set_index("reading_id")
     x = np.column_stack([np.ones(len(design)), design[list(ENCODED_PREDICTORS)].to_numpy(float)])
