@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from velocast.llm import fingerprints as fp
+from velocast.llm import suffix_tree
 from velocast.llm.decontamination import align, find_test_items
 from velocast.llm.language_id import fit_languages, held_out, identify_languages
 from velocast.llm.suffix_tree import score_texts
@@ -107,6 +108,62 @@ def test_scores_match_plain_counts_and_beat_them(documents, odd_rows):
     assert score_texts(documents([]), held_out(10)).count() == 0
 
 
+def plain_tree_scores(texts, held, depth, context, edge, divergence):
+    """log10 of each text's probability by a tree kept in dictionaries."""
+    counts = Counter()
+    for i, words in texts.items():
+        own = [None, *words]
+        for at in range(1, len(own)):
+            for width in range(1, depth + 2):
+                if not held[i] and (width == 1 or at - width + 1 >= 0):
+                    counts[tuple(own[at - width + 1 : at + 1])] += 1
+    total = sum(n for k, n in counts.items() if len(k) == 1)
+    unseen = (sum(n == 1 for k, n in counts.items() if len(k) == 1) + 1) / (total + 2)
+    weights = {}
+
+    def chance(before, word):
+        if not before:
+            return counts[word,] * (1 - unseen) / total if counts[word,] else unseen
+        spread, rest = weights.get(before, (math.inf, 1))
+        n = counts[*before, word]
+        return chance(before[1:], word) * rest + (n if n >= edge else 0) / spread
+
+    for width in range(1, depth + 1):
+        edges = {}
+        for key, n in counts.items():
+            if len(key) == width + 1 and n >= edge and counts[key[:-1]] >= context:
+                edges.setdefault(key[:-1], []).append((key[-1], n))
+        for before, found in edges.items():
+            n, followed = counts[before], sum(k for _, k in found)
+            shorter = [chance(before[1:], word) for word, _ in found]
+            gain = sum(k / n * math.log(k / n / p) for (_, k), p in zip(found, shorter))
+            left = max(1 - followed / n, 1e-12)
+            if gain + left * math.log(left / max(1 - sum(shorter), 1e-12)) >= divergence:
+                weights[before] = n + len(found), 1 - followed / (n + len(found))
+    scores = {}
+    for i, words in texts.items():
+        own = [None, *words]
+        scores[i] = sum(math.log10(chance(tuple(own[max(0, at - depth) : at]), own[at])) for at in range(1, len(own)))
+    return scores
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2, 3])
+def test_scores_equal_a_plain_tree(documents, monkeypatch, depth):
+    monkeypatch.setattr(suffix_tree, "BLOCK_WORDS", 700)
+    monkeypatch.setattr(suffix_tree, "RANGE_WORDS", 900)
+    rng = random.Random(6)
+    rows = []
+    for i in range(150):
+        text = ["w0"]
+        for _ in range(rng.randrange(80)):
+            text.append(f"w{(int(text[-1][1:]) * 2 + rng.choice((1, 1, 1, 2, 5))) % 23}" if rng.random() < 0.95 else f"w{rng.randrange(300)}")
+        rows.append((i, " ".join(text)))
+    got = {r.doc_id: r.score for r in score_texts(documents(rows), F.col("doc_id") % 5 == 0, depth).collect()}
+    texts = {i: [*text.split(), None] for i, text in rows}
+    plain = plain_tree_scores(texts, {i: i % 5 == 0 for i in texts}, depth, suffix_tree.CONTEXT, suffix_tree.EDGE, suffix_tree.DIVERGENCE)
+    assert got == pytest.approx(plain)
+
+
 def test_contexts_do_not_vanish_in_a_large_corpus(documents):
     rng = random.Random(5)
     phrase = "quiet harbour lantern drifts"

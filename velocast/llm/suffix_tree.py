@@ -1,47 +1,60 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The corpus is read once and kept as numbers: blocks of documents whose words
-are places in the block's own dictionary.  The tree is a table: each block lists
-its words, pairs and triples of words, and gets back how often the whole corpus
-has them.  Neither the driver nor a task ever holds the whole tree.
-
-It grows from short contexts to longer ones.  A context of one or two words
-needs ``CONTEXT`` occurrences and an edge ``EDGE``, however large the corpus is,
-so more text gives more contexts.  A context stays if what follows it diverges
-from what follows its shorter suffix by ``DIVERGENCE`` nats.  Next-word
-distributions are smoothed with those of the suffix, and a token is scored by the
-longest context in the tree.  Words that the corpus lacks share the weight of the
-words seen once.
+are places in the block's own dictionary.  The tree is built from messages.  A
+block sends the hashes of its words, pairs and triples of words with their
+counts, packed by range of hash.  One task for each range adds them up over all
+blocks and answers each block with the totals of what it asked for.  Ranges hold
+a bounded number of words, so neither the driver nor a task ever holds the tree.
+
+It grows from short contexts to longer ones.  A context needs ``CONTEXT``
+occurrences and an edge ``EDGE``, however large the corpus is, so more text gives
+more contexts.  A context stays if what follows it diverges from what follows its
+shorter suffix by ``DIVERGENCE`` nats.  Next-word distributions are smoothed with
+those of the suffix, and a token is scored by the longest context in the tree.
+Words that the corpus lacks share the weight of the words seen once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.language_id import held_out
-from velocast.llm.tables import freed_shuffles, identified, read_table, stored
+from velocast.llm.tables import freed_shuffles, identified, read_table, stored, union_all
 from velocast.llm.words import sequence_hashes, word_blocks
 
 CONTEXT = 20
 EDGE = 2
 DIVERGENCE = 0.01
 BLOCK_WORDS = 2_000_000
+RANGE_WORDS = 500_000
 END = 1  # the hash that stands for the end of a text
 
+MESSAGE = "kind string, width int, part long, block long, keys binary, figures binary, new long, once long"
+_MESSAGE_TYPES = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+_MESSAGE_NAMES = [column.split()[0] for column in MESSAGE.split(", ")]
+
+
+def _messages(rows: list[tuple]) -> pa.Table:
+    columns = zip(*rows) if rows else [[]] * len(_MESSAGE_NAMES)
+    return pa.table([pa.array(c, t) for c, t in zip(columns, _MESSAGE_TYPES)], _MESSAGE_NAMES)
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Blocks of documents as numbers.
+    """Blocks of documents as numbers: ``codes`` are places in ``words``, the block's dictionary with the most frequent word first.
 
-    ``codes`` are places in ``words``, the block's dictionary with the most
-    frequent word first; ``counts`` are the words' counts in training documents.
+    ``tokens`` and ``learned`` count all words and those of training documents.
     """
-    names = ["block", "doc_ids", "held_out", "sizes", "codes", "words", "counts"]
+    names = ["block", "tokens", "learned", "doc_ids", "held_out", "sizes", "codes", "words"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
 
     def block(number: int, parts: list[tuple]) -> pa.RecordBatch:
         ids, held, sizes, tokens = (np.concatenate(x) for x in zip(*parts))
@@ -49,10 +62,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
         order = np.argsort(-totals, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
-        codes = place[codes]
-        counts = np.bincount(codes[~np.repeat(held, sizes)], minlength=len(words))
-        row = [number, ids, held, sizes, codes.astype(np.int32).tobytes(), words[order].view(np.int64), counts]
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        row = [number, len(tokens), sizes[~held].sum(), ids, held, sizes, place[codes].tobytes(), words[order].tobytes()]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,173 +80,232 @@ def _numbered(docs: DataFrame) -> DataFrame:
         if parts:
             yield block(number, parts)
 
-    schema = "block long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, codes binary, words array<long>, counts array<long>"
+    schema = "block long, tokens long, learned long, doc_ids array<long>, held_out array<boolean>, sizes array<long>, codes binary, words binary"
     return docs.mapInArrow(run, schema)
 
 
-class BlockTree:
-    """The part of the tree that one block of documents meets.
+class Sequences:
+    """Word sequences of one width that a block has in common with the tree, sorted by hash.
 
-    ``nodes`` has ``key``, the hash of one to three words, their count ``n`` and,
-    for what comes after them, ``spread`` and ``rest``: an edge's chance is its
+    ``n`` is how often training has them.  As a context, an edge's chance is its
     count over ``spread``, and ``rest`` is the weight left to the shorter context.
+    The last place, -1, stands for what the tree lacks.
     """
 
-    def __init__(self, block: pa.Table, nodes: pa.Table, tokens: int, unseen: float):
-        self.starts = np.cumsum(np.append(0, block["sizes"][0].values.to_numpy()))
-        codes = np.frombuffer(block["codes"][0].as_py(), np.int32)
-        words = block["words"][0].values.to_numpy().view(np.uint64)
-        keys = nodes["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self._keys = keys[order]
-        # place -1 is what the tree lacks
-        self.n, self._spread, self._rest = (np.append(nodes[c].to_numpy()[order], x) for c, x in (("n", 0), ("spread", np.inf), ("rest", 1.0)))
-        self.tokens = words[codes]
-        self.word = self.places(words)[codes]
-        counts = self.n[self.word]
-        self._alone = np.where(counts > 0, counts * (1 - unseen) / max(tokens, 1), unseen)
+    def __init__(self, answers: pa.Table, width: int):
+        self.keys, n = _unpacked(answers, "count", width, 1)
+        contexts, weights = _unpacked(answers, "context", width, 2)
+        self.n = np.append(n[:, 0], 0)
+        self.spread, self.rest = np.full(len(self.n), np.inf), np.ones(len(self.n))
+        at = np.searchsorted(self.keys, contexts)
+        self.spread[at], self.rest[at] = weights.T
 
     def places(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self._keys):
+        if not len(self.keys):
             return np.full(len(keys), -1)
         kinds, of = np.unique(keys, return_inverse=True)
-        at = np.minimum(np.searchsorted(self._keys, kinds), len(self._keys) - 1)
-        return np.where(self._keys[at] == kinds, at, -1)[of]
+        at = np.minimum(np.searchsorted(self.keys, kinds), len(self.keys) - 1)
+        return np.where(self.keys[at] == kinds, at, -1)[of]
 
-    def steps(self, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For contexts of ``depth`` words: hash of each token with its context, places of the context and of the token
-        with one word less before it, and the chance by shorter contexts.
 
-        The end of a text also stands before the next one's start.
-        """
-        chance, shorter = self._alone, self.word
-        for width in range(2, depth + 2):
-            grams = sequence_hashes(np.append(np.full(width - 1, END, np.uint64), self.tokens), width)
-            context = np.roll(shorter, 1)
-            if width > 2:
-                context[self.starts[:-1]] = -1
-            if width <= depth:
-                place = self.places(grams)
-                chance, shorter = self._mixed(chance, context, place), place
-        return grams, context, shorter, chance
-
-    def _mixed(self, chance: np.ndarray, context: np.ndarray, place: np.ndarray) -> np.ndarray:
-        return chance * self._rest[context] + self.n[place] / self._spread[context]
-
-    def chance(self) -> np.ndarray:
-        """Probability of each token after the longest context that the tree has."""
-        grams, context, _, chance = self.steps(2)
-        return self._mixed(chance, context, self.places(grams))
-
-    def followers(self, depth: int, held: np.ndarray) -> pa.Table:
-        """What follows contexts of ``depth`` words, counted outside ``held`` texts.
+def _unpacked(answers: pa.Table, kind: str, width: int, figures: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = answers.filter((pc.field("kind") == kind) & (pc.field("width") == width)).sort_by("part")
+    keys, values = (b"".join(x.as_py() for x in rows[c]) for c in ("keys", "figures"))
+    return np.frombuffer(keys, np.uint64), np.frombuffer(values, np.float64).reshape(-1, figures)
+
+
+class BlockTree:
+    """The part of the tree that one block of documents meets, as far as it has grown."""
+
+    def __init__(self, block: pa.Table, answers: pa.Table, widths: int, learned: int, unseen: float):
+        self.number = block["block"][0].as_py()
+        self.starts = np.cumsum(np.append(0, block["sizes"][0].values.to_numpy()))
+        self.training = ~np.repeat(block["held_out"][0].values.to_numpy(zero_copy_only=False), np.diff(self.starts))
+        words, codes = np.frombuffer(block["words"][0].as_py(), np.uint64), np.frombuffer(block["codes"][0].as_py(), np.int32)
+        self.tokens = words[codes]
+        self.known = [Sequences(answers, width) for width in range(1, widths + 1)]
+        self._place = [s.places(words)[codes] if i == 0 else s.places(self._ending(i + 1)) for i, s in enumerate(self.known)]
+        if self.known:
+            counts = self.counts(1)
+            self._alone = np.where(counts > 0, counts * (1 - unseen) / max(learned, 1), unseen)
+
+    def _ending(self, width: int) -> np.ndarray:
+        """Hash of the ``width`` words up to each token; the end of a text also stands before the next one's start."""
+        return sequence_hashes(np.append(np.full(width - 1, END, np.uint64), self.tokens), width)
+
+    def counts(self, width: int) -> np.ndarray:
+        """How often training has the ``width`` words up to each token."""
+        return self.known[width - 1].n[self._place[width - 1]]
+
+    def _before(self, width: int) -> np.ndarray:
+        """Place of the ``width`` words before each token."""
+        place = np.roll(self._place[width - 1], 1)
+        if width > 1:
+            place[self.starts[:-1]] = -1
+        return place
+
+    def chance(self, longest: int) -> np.ndarray:
+        """Probability of each token after the longest context in the tree, of ``longest`` words at most."""
+        chance = self._alone
+        for width in range(1, longest + 1):
+            known, context = self.known[width - 1], self._before(width)
+            chance = chance * known.rest[context] + self.counts(width + 1) / known.spread[context]
+        return chance
+
+    def sequence_counts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sequences of ``width`` words and how often this block's training texts have them.
 
         Leaves out what can't be frequent enough because a part of it is not.
         """
-        grams, context, shorter, chance = self.steps(depth)
-        use = np.flatnonzero((self.n[context] >= CONTEXT) & (self.n[shorter] >= EDGE))
-        keys, first, at = np.unique(grams[use], return_index=True, return_inverse=True)
-        n = np.bincount(at, ~np.repeat(held, np.diff(self.starts))[use], len(keys)).astype(np.int64)
-        first = use[first]
-        return pa.table({"key": keys.view(np.int64), "n": n, "context": self._keys[context[first]].view(np.int64), "before": chance[first].astype(np.float32)})
-
-
-def _counted(grams: DataFrame, least: int) -> DataFrame:
-    """Each block's keys with their counts in all blocks; ``first`` marks one row of each key."""
-    same = Window.partitionBy("key")
-    return grams.withColumns({"n": F.sum("n").over(same), "first": F.min("block").over(same) == F.col("block")}).filter(F.col("n") >= least)
-
-
-def _with_contexts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give the nodes whose followers pass the divergence test their weights as contexts."""
-    n, before = F.col("n"), F.col("before")
-    contexts = edges.filter("first").groupBy("context").agg(
-        F.sum("n").alias("followed"), F.count(F.lit(1)).alias("kinds"), F.sum(n * F.log(n / before)).alias("told"), F.sum("before").alias("expected")
-    )
-    seen = F.col("followed") / n
-    left = F.greatest(1 - seen, F.lit(1e-12))
-    gain = F.col("told") / n - seen * F.log(n) + left * F.log(left / F.greatest(1 - F.col("expected"), F.lit(1e-12)))
-    spread = n + F.col("kinds")
-    return nodes.join(contexts, nodes["key"] == contexts["context"], "left").select(
-        "block", "key", "n",
-        F.when(gain >= DIVERGENCE, spread.cast("double")).otherwise(float("inf")).alias("spread"),
-        F.when(gain >= DIVERGENCE, 1 - F.col("followed") / spread).otherwise(1.0).alias("rest"),
-    )
-
-
-def fit_suffix_tree(blocks: DataFrame, words: DataFrame, tokens: int, unseen: float) -> DataFrame:
-    """Grow the tree; returns the nodes that each block meets."""
-
-    def followers(depth: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        def run(block: pa.Table, nodes: pa.Table) -> pa.Table:
-            held = block["held_out"][0].values.to_numpy(zero_copy_only=False)
-            found = BlockTree(block, nodes, tokens, unseen).followers(depth, held)
-            return found.add_column(0, "block", pa.array(np.full(len(found), block["block"][0].as_py())))
+        keys, training = self._ending(width) if width > 1 else self.tokens, self.training
+        if width > 1:
+            use = (self.known[width - 2].n[self._before(width - 1)] >= CONTEXT) & (self.counts(width - 1) >= EDGE)
+            keys, training = keys[use], training[use]
+        kinds, at = np.unique(keys, return_inverse=True)
+        return kinds, np.bincount(at, training, len(kinds))[:, None]
+
+    def context_sums(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Contexts of ``width`` words and this block's part in the sums over what follows them.
+
+        The sums are the tokens that follow, those of them on edges, the edges, their
+        log-likelihood gain and the weight the shorter context gives them.  Each
+        occurrence of an edge brings its share, so all blocks together count it once.
+        """
+        known, context = self.known[width - 1], self._before(width)
+        met = np.bincount(context[known.n[context] >= CONTEXT], minlength=len(known.keys)) > 0
+        use = self.training & (known.n[context] >= CONTEXT)
+        context, n, before = context[use], self.counts(width + 1)[use], self.chance(width - 1)[use]
+        edge = n > 0
+        n = np.where(edge, n, 1)
+        sums = [np.bincount(context, x, len(met)) for x in (np.ones(len(n)), edge, edge / n, edge * np.log(n / before), edge * before / n)]
+        return known.keys[met], np.column_stack(sums)[met]
+
+    def message(self, kind: str, width: int, parts: int) -> list[tuple]:
+        """The block's figures, cut by range of hash."""
+        keys, figures = (self.sequence_counts if kind == "count" else self.context_sums)(width)
+        limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+        bounds = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
+        rows = enumerate(zip(bounds, bounds[1:]))
+        return [(kind, width, i, self.number, keys[a:b].tobytes(), figures[a:b].tobytes(), 0, 0) for i, (a, b) in rows if a < b]
+
+
+def _weights(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which contexts pass the divergence test, and their ``spread`` and ``rest``."""
+    n, followed, edges, told, expected = sums.T
+    seen = followed / n
+    left = np.maximum(1 - seen, 1e-12)
+    gain = told / n - seen * np.log(n) + left * np.log(left / np.maximum(1 - expected, 1e-12))
+    spread = n + edges
+    return gain >= DIVERGENCE, np.column_stack([spread, 1 - followed / spread])
+
+
+def _answered(messages: DataFrame) -> DataFrame:
+    """Add up each key's figures over all blocks and tell every block that sent the key.
+
+    ``new`` counts the keys that a row is the first to have, and ``once`` those of
+    them that training has once.
+    """
+
+    def run(sent: pa.Table) -> pa.Table:
+        kind, width, part = (sent[c][0].as_py() for c in ("kind", "width", "part"))
+        keys = [np.frombuffer(x.as_py(), np.uint64) for x in sent["keys"]]
+        bounds = np.cumsum([0, *map(len, keys)]).tolist()
+        figures = np.frombuffer(b"".join(x.as_py() for x in sent["figures"]), np.float64).reshape(bounds[-1], -1)
+        kinds, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        sums = np.column_stack([np.bincount(at, column, len(kinds)) for column in figures.T])
+        keep, told = (sums[:, 0] >= (1 if width == 1 else EDGE), sums) if kind == "count" else _weights(sums)
+        rows = []
+        for block, a, b in zip(sent["block"].to_pylist(), bounds, bounds[1:]):
+            own = at[a:b][keep[at[a:b]]]
+            new = own[first[own] >= a]
+            if len(own):
+                rows.append((kind, width, part, block, kinds[own].tobytes(), told[own].tobytes(), len(new), int((sums[new, 0] == 1).sum())))
+        return _messages(rows)
+
+    return messages.groupBy("kind", "width", "part").applyInArrow(run, MESSAGE)
+
+
+@dataclass
+class SuffixTree:
+    """What each block has to know of the tree, and the training corpus in three figures."""
+
+    answers: DataFrame
+    depth: int
+    learned: int
+    kinds: int
+    unseen: float
 
-        return run
 
-    plain = {"spread": F.lit(float("inf")), "rest": F.lit(1.0)}
-    shorter, last = None, words.select("block", "key", "n")
-    for depth in (1, 2):
-        now = last.withColumns(plain)
-        now = now if shorter is None else shorter.unionByName(now)
-        found = _meet(blocks, now, followers(depth), "block long, key long, n long, context long, before float")
-        edges = _counted(found, EDGE).withColumns({c: F.when(F.col("first"), F.col(c)) for c in ("context", "before")})
-        edges = stored(edges, f"followers-{depth}")
-        grown = _with_contexts(last, edges)
-        shorter = grown if shorter is None else shorter.unionByName(grown)
-        last = edges.select("block", "key", "n")
-    return shorter.unionByName(last.withColumns(plain))
+def _meet(blocks: DataFrame, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    answers = answers.select("kind", "width", "part", F.col("block").alias("of_block"), "keys", "figures")
+    return blocks.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(work, schema)
 
 
-def _meet(blocks: DataFrame, nodes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    nodes = nodes.withColumnRenamed("block", "of_block")
-    return blocks.drop("counts").groupBy("block").cogroup(nodes.groupBy("of_block")).applyInArrow(work, schema)
+def fit_suffix_tree(blocks: DataFrame, depth: int) -> SuffixTree:
+    """Grow the tree up to contexts of ``depth`` words.
 
+    In step s the blocks count sequences of s words; contexts of s - 2 words, whose
+    edges are known by then, are tested.
+    """
+    size, learned = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    parts = size // RANGE_WORDS + 1
+    tree = SuffixTree(blocks.sparkSession.createDataFrame([], MESSAGE), depth, learned, 0, 1.0)
+
+    def grow(step: int, unseen: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+            known = BlockTree(block, answers, min(step - 1, depth + 1), learned, unseen)
+            rows = known.message("count", step, parts) if step <= depth + 1 else []
+            return _messages(rows + (known.message("context", step - 2, parts) if step > 2 else []))
+
+        return run
 
-def score_texts(docs: DataFrame, held: Column) -> DataFrame:
+    answers = []
+    for step in range(1, depth + 3 if depth else 2):
+        answers.append(stored(_answered(_meet(blocks, tree.answers, grow(step, tree.unseen), MESSAGE)), f"tree-{step}"))
+        tree.answers = union_all(answers)
+        if step == 1 and learned:
+            tree.kinds, once = answers[0].agg(F.sum("new"), F.sum("once")).first()
+            tree.unseen = (once + 1) / (learned + 2)
+    return tree
+
+
+def score_texts(docs: DataFrame, held: Column, depth: int = 2) -> DataFrame:
     """Learn from the documents outside ``held`` and score all of them.
 
-    ``docs`` has unique ``doc_id`` and ``text``.  Tokens are the words, A to Z in
-    lower case, and one end; a null or blank text is the end alone.  Returns
-    ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that training has),
-    ``train_tokens``, ``base_score`` (words on their own, 0.1 added to each count)
-    and ``score``, both as log10 of the text's probability.  Words that training
-    lacks count as one symbol in both.  Without training texts both are 0.  Rows
-    without ``doc_id`` are left out.
+    ``docs`` has unique ``doc_id`` and ``text``; contexts have up to ``depth`` words.
+    Tokens are the words, A to Z in lower case, and one end; a null or blank text is
+    the end alone.  Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``
+    (tokens that training has), ``train_tokens``, ``base_score`` (words on their own,
+    0.1 added to each count) and ``score``, both as log10 of the text's probability.
+    Words that training lacks count as one symbol in both.  Without training texts
+    both are 0.  A row with a repeated ``doc_id`` is scored as a text of its own, and
+    rows without ``doc_id`` are left out.
     """
     docs = identified(docs).withColumn("held_out", held)
     blocks = stored(_numbered(docs), "numbered-blocks")
-    listed = blocks.select("block", F.explode(F.arrays_zip("words", "counts")).alias("entry"))
-    listed = listed.select("block", F.col("entry.words").alias("key"), F.col("entry.counts").alias("n"))
     with freed_shuffles(docs.sparkSession):
-        words = stored(_counted(listed, 1), "word-counts")
-    tokens, kinds, once = words.filter("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).first()
-    unseen = (once + 1) / (tokens + 2) if tokens else 1.0
+        tree = fit_suffix_tree(blocks, depth)
+    learned, kinds, unseen = tree.learned, tree.kinds, tree.unseen
 
-    def score(block: pa.Table, nodes: pa.Table) -> pa.Table:
-        tree = BlockTree(block, nodes, tokens, unseen)
-        counts = tree.n[tree.word]
-        base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        known = BlockTree(block, answers, depth + 1, learned, unseen)
+        counts, sizes = known.counts(1), np.diff(known.starts)
 
         def sums(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, tree.starts[:-1])
+            return np.add.reduceat(values, known.starts[:-1])
 
-        sizes = np.diff(tree.starts)
         return pa.table({
             "doc_id": block["doc_ids"][0].values,
             "held_out": block["held_out"][0].values,
             "n_tokens": sizes,
             "n_known": sums((counts > 0).astype(np.int64)),
-            "train_tokens": np.full(len(sizes), tokens),
-            "base_score": sums(base),
-            "score": sums(np.log10(tree.chance())) if tokens else np.zeros(len(sizes)),
+            "train_tokens": np.full(len(sizes), learned),
+            "base_score": sums(np.log10((counts + 0.1) / (learned + 0.1 * (kinds + 1)))),
+            "score": sums(np.log10(known.chance(depth))) if learned else np.zeros(len(sizes)),
         })
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    with freed_shuffles(docs.sparkSession):
-        nodes = fit_suffix_tree(blocks, words, tokens, unseen)
-    return _meet(blocks, nodes, score, schema)
+    return _meet(blocks, tree.answers, score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
