@@ -34,8 +34,8 @@ from velocast.llm.words import sequence_hashes, word_blocks
 CONTEXT = 20
 EDGE = 2
 DIVERGENCE = 0.01
-BLOCK_WORDS = 2_000_000
-RANGE_WORDS = 500_000
+BLOCK_WORDS = 1_000_000
+RANGE_WORDS = 1_000_000
 END = 1  # the hash that stands for the end of a text
 
 MESSAGE = "kind string, width int, part long, block long, keys binary, figures binary, new long, once long"
@@ -43,6 +43,25 @@ _MESSAGE_TYPES = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary(),
 _MESSAGE_NAMES = [column.split()[0] for column in MESSAGE.split(", ")]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones: small numbers so leave runs that Spark's compression removes."""
+    return np.ascontiguousarray(numbers).reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _numbers(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Hashes in about ascending order, as steps from one to the next."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(packed, np.uint64), dtype=np.uint64)
+
+
 def _messages(rows: list[tuple]) -> pa.Table:
     columns = zip(*rows) if rows else [[]] * len(_MESSAGE_NAMES)
     return pa.table([pa.array(c, t) for c, t in zip(columns, _MESSAGE_TYPES)], _MESSAGE_NAMES)
@@ -62,7 +81,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
         order = np.argsort(-totals, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
-        row = [number, len(tokens), sizes[~held].sum(), ids, held, sizes, place[codes].tobytes(), words[order].tobytes()]
+        row = [number, len(tokens), sizes[~held].sum(), ids, held, sizes, _packed(place[codes]), _packed_keys(words[order])]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,8 +129,9 @@ class Sequences:
 
 def _unpacked(answers: pa.Table, kind: str, width: int, figures: int) -> tuple[np.ndarray, np.ndarray]:
     rows = answers.filter((pc.field("kind") == kind) & (pc.field("width") == width)).sort_by("part")
-    keys, values = (b"".join(x.as_py() for x in rows[c]) for c in ("keys", "figures"))
-    return np.frombuffer(keys, np.uint64), np.frombuffer(values, np.float64).reshape(-1, figures)
+    keys = [np.empty(0, np.uint64), *(_keys(x.as_py()) for x in rows["keys"])]
+    values = [np.empty(0), *(_numbers(x.as_py(), np.float64) for x in rows["figures"])]
+    return np.concatenate(keys), np.concatenate(values).reshape(-1, figures)
 
 
 class BlockTree:
@@ -121,7 +141,7 @@ class BlockTree:
         self.number = block["block"][0].as_py()
         self.starts = np.cumsum(np.append(0, block["sizes"][0].values.to_numpy()))
         self.training = ~np.repeat(block["held_out"][0].values.to_numpy(zero_copy_only=False), np.diff(self.starts))
-        words, codes = np.frombuffer(block["words"][0].as_py(), np.uint64), np.frombuffer(block["codes"][0].as_py(), np.int32)
+        words, codes = _keys(block["words"][0].as_py()), _numbers(block["codes"][0].as_py(), np.int32)
         self.tokens = words[codes]
         self.known = [Sequences(answers, width) for width in range(1, widths + 1)]
         self._place = [s.places(words)[codes] if i == 0 else s.places(self._ending(i + 1)) for i, s in enumerate(self.known)]
@@ -162,7 +182,7 @@ class BlockTree:
             use = (self.known[width - 2].n[self._before(width - 1)] >= CONTEXT) & (self.counts(width - 1) >= EDGE)
             keys, training = keys[use], training[use]
         kinds, at = np.unique(keys, return_inverse=True)
-        return kinds, np.bincount(at, training, len(kinds))[:, None]
+        return kinds, np.bincount(at, training, len(kinds)).astype(np.float64)[:, None]
 
     def context_sums(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Contexts of ``width`` words and this block's part in the sums over what follows them.
@@ -186,7 +206,7 @@ class BlockTree:
         limits = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
         bounds = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
         rows = enumerate(zip(bounds, bounds[1:]))
-        return [(kind, width, i, self.number, keys[a:b].tobytes(), figures[a:b].tobytes(), 0, 0) for i, (a, b) in rows if a < b]
+        return [(kind, width, i, self.number, _packed_keys(keys[a:b]), _packed(figures[a:b]), 0, 0) for i, (a, b) in rows if a < b]
 
 
 def _weights(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -208,9 +228,9 @@ def _answered(messages: DataFrame) -> DataFrame:
 
     def run(sent: pa.Table) -> pa.Table:
         kind, width, part = (sent[c][0].as_py() for c in ("kind", "width", "part"))
-        keys = [np.frombuffer(x.as_py(), np.uint64) for x in sent["keys"]]
+        keys = [_keys(x.as_py()) for x in sent["keys"]]
         bounds = np.cumsum([0, *map(len, keys)]).tolist()
-        figures = np.frombuffer(b"".join(x.as_py() for x in sent["figures"]), np.float64).reshape(bounds[-1], -1)
+        figures = np.concatenate([_numbers(x.as_py(), np.float64) for x in sent["figures"]]).reshape(bounds[-1], -1)
         kinds, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         sums = np.column_stack([np.bincount(at, column, len(kinds)) for column in figures.T])
         keep, told = (sums[:, 0] >= (1 if width == 1 else EDGE), sums) if kind == "count" else _weights(sums)
@@ -219,7 +239,7 @@ def _answered(messages: DataFrame) -> DataFrame:
             own = at[a:b][keep[at[a:b]]]
             new = own[first[own] >= a]
             if len(own):
-                rows.append((kind, width, part, block, kinds[own].tobytes(), told[own].tobytes(), len(new), int((sums[new, 0] == 1).sum())))
+                rows.append((kind, width, part, block, _packed_keys(kinds[own]), _packed(told[own]), len(new), int((sums[new, 0] == 1).sum())))
         return _messages(rows)
 
     return messages.groupBy("kind", "width", "part").applyInArrow(run, MESSAGE)
