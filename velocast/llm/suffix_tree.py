@@ -4,8 +4,9 @@ The corpus is read once and kept as numbers: blocks of documents whose words
 are places in the block's own dictionary.  The tree is built from messages.  A
 block sends the hashes of its words, pairs and triples of words with their
 counts, packed by range of hash.  One task for each range adds them up over all
-blocks and answers each block with the totals of what it asked for.  Ranges hold
-a bounded number of words, so neither the driver nor a task ever holds the tree.
+blocks and answers each block with the totals, in the order of the hashes it sent.
+The block can tell that order again and so gets figures alone.  Ranges hold a
+bounded number of words, so neither the driver nor a task ever holds the tree.
 
 It grows from short contexts to longer ones.  A context needs ``CONTEXT``
 occurrences and an edge ``EDGE``, however large the corpus is, so more text gives
@@ -104,34 +105,33 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 class Sequences:
-    """Word sequences of one width that a block has in common with the tree, sorted by hash.
+    """Word sequences of one width in a block, sorted by hash, and what the tree says of them.
 
-    ``n`` is how often training has them.  As a context, an edge's chance is its
-    count over ``spread``, and ``rest`` is the weight left to the shorter context.
-    The last place, -1, stands for what the tree lacks.
+    ``place`` is where the sequence up to each token stands, -1 for one that can't be
+    in the tree.  ``n`` is how often training has a sequence, 0 if too seldom.  As a
+    context, an edge's chance is its count over ``spread``, and ``rest`` is the weight
+    left to the shorter context.
     """
 
-    def __init__(self, answers: pa.Table, width: int):
-        self.keys, n = _unpacked(answers, "count", width, 1)
-        contexts, weights = _unpacked(answers, "context", width, 2)
-        self.n = np.append(n[:, 0], 0)
-        self.spread, self.rest = np.full(len(self.n), np.inf), np.ones(len(self.n))
-        at = np.searchsorted(self.keys, contexts)
-        self.spread[at], self.rest[at] = weights.T
+    def __init__(self, keys: np.ndarray, place: np.ndarray):
+        self.keys, self.place = keys, place
+        self.n, self.spread, self.rest = np.zeros(len(keys) + 1), np.full(len(keys) + 1, np.inf), np.ones(len(keys) + 1)
 
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        kinds, of = np.unique(keys, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.keys, kinds), len(self.keys) - 1)
-        return np.where(self.keys[at] == kinds, at, -1)[of]
+    def told(self, answers: pa.Table, width: int) -> Sequences:
+        n, weights = (_figures(answers, kind, width) for kind in ("count", "context"))
+        self.n[:-1] = n
+        if len(weights):
+            self.spread[self.contexts()], self.rest[self.contexts()] = weights.reshape(-1, 2).T
+        return self
 
+    def contexts(self) -> np.ndarray:
+        """Places of the sequences that are frequent enough to be contexts."""
+        return np.flatnonzero(self.n >= CONTEXT)
 
-def _unpacked(answers: pa.Table, kind: str, width: int, figures: int) -> tuple[np.ndarray, np.ndarray]:
+
+def _figures(answers: pa.Table, kind: str, width: int) -> np.ndarray:
     rows = answers.filter((pc.field("kind") == kind) & (pc.field("width") == width)).sort_by("part")
-    keys = [np.empty(0, np.uint64), *(_keys(x.as_py()) for x in rows["keys"])]
-    values = [np.empty(0), *(_numbers(x.as_py(), np.float64) for x in rows["figures"])]
-    return np.concatenate(keys), np.concatenate(values).reshape(-1, figures)
+    return np.concatenate([np.empty(0), *(_numbers(x.as_py(), np.float64) for x in rows["figures"])])
 
 
 class BlockTree:
@@ -141,25 +141,34 @@ class BlockTree:
         self.number = block["block"][0].as_py()
         self.starts = np.cumsum(np.append(0, block["sizes"][0].values.to_numpy()))
         self.training = ~np.repeat(block["held_out"][0].values.to_numpy(zero_copy_only=False), np.diff(self.starts))
-        words, codes = _keys(block["words"][0].as_py()), _numbers(block["codes"][0].as_py(), np.int32)
-        self.tokens = words[codes]
-        self.known = [Sequences(answers, width) for width in range(1, widths + 1)]
-        self._place = [s.places(words)[codes] if i == 0 else s.places(self._ending(i + 1)) for i, s in enumerate(self.known)]
+        self.tokens = _keys(block["words"][0].as_py())[_numbers(block["codes"][0].as_py(), np.int32)]
+        self.known: list[Sequences] = []
+        for width in range(1, widths + 1):
+            self.known.append(self._sequences(width).told(answers, width))
         if self.known:
             counts = self.counts(1)
             self._alone = np.where(counts > 0, counts * (1 - unseen) / max(learned, 1), unseen)
 
-    def _ending(self, width: int) -> np.ndarray:
-        """Hash of the ``width`` words up to each token; the end of a text also stands before the next one's start."""
-        return sequence_hashes(np.append(np.full(width - 1, END, np.uint64), self.tokens), width)
+    def _sequences(self, width: int) -> Sequences:
+        """The sequences of ``width`` words, without those that can't be frequent enough because a part is not.
+
+        The end of a text also stands before the next one's start.
+        """
+        if width == 1:
+            return Sequences(*np.unique(self.tokens, return_inverse=True))
+        use = (self.known[width - 2].n[self._before(width - 1)] >= CONTEXT) & (self.counts(width - 1) >= EDGE)
+        place = np.full(len(use), -1)
+        hashes = sequence_hashes(np.append(np.full(width - 1, END, np.uint64), self.tokens), width)
+        keys, place[use] = np.unique(hashes[use], return_inverse=True)
+        return Sequences(keys, place)
 
     def counts(self, width: int) -> np.ndarray:
         """How often training has the ``width`` words up to each token."""
-        return self.known[width - 1].n[self._place[width - 1]]
+        return self.known[width - 1].n[self.known[width - 1].place]
 
     def _before(self, width: int) -> np.ndarray:
         """Place of the ``width`` words before each token."""
-        place = np.roll(self._place[width - 1], 1)
+        place = np.roll(self.known[width - 1].place, 1)
         if width > 1:
             place[self.starts[:-1]] = -1
         return place
@@ -173,16 +182,10 @@ class BlockTree:
         return chance
 
     def sequence_counts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sequences of ``width`` words and how often this block's training texts have them.
-
-        Leaves out what can't be frequent enough because a part of it is not.
-        """
-        keys, training = self._ending(width) if width > 1 else self.tokens, self.training
-        if width > 1:
-            use = (self.known[width - 2].n[self._before(width - 1)] >= CONTEXT) & (self.counts(width - 1) >= EDGE)
-            keys, training = keys[use], training[use]
-        kinds, at = np.unique(keys, return_inverse=True)
-        return kinds, np.bincount(at, training, len(kinds)).astype(np.float64)[:, None]
+        """Sequences of ``width`` words and how often this block's training texts have them."""
+        found = self._sequences(width)
+        own = found.place[self.training & (found.place >= 0)]
+        return found.keys, np.bincount(own, minlength=len(found.keys)).astype(np.float64)[:, None]
 
     def context_sums(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Contexts of ``width`` words and this block's part in the sums over what follows them.
@@ -192,13 +195,12 @@ class BlockTree:
         occurrence of an edge brings its share, so all blocks together count it once.
         """
         known, context = self.known[width - 1], self._before(width)
-        met = np.bincount(context[known.n[context] >= CONTEXT], minlength=len(known.keys)) > 0
         use = self.training & (known.n[context] >= CONTEXT)
         context, n, before = context[use], self.counts(width + 1)[use], self.chance(width - 1)[use]
         edge = n > 0
         n = np.where(edge, n, 1)
-        sums = [np.bincount(context, x, len(met)) for x in (np.ones(len(n)), edge, edge / n, edge * np.log(n / before), edge * before / n)]
-        return known.keys[met], np.column_stack(sums)[met]
+        sums = [np.bincount(context, x, len(known.keys)) for x in (np.ones(len(n)), edge, edge / n, edge * np.log(n / before), edge * before / n)]
+        return known.keys[known.contexts()], np.column_stack(sums)[known.contexts()]
 
     def message(self, kind: str, width: int, parts: int) -> list[tuple]:
         """The block's figures, cut by range of hash."""
@@ -209,21 +211,22 @@ class BlockTree:
         return [(kind, width, i, self.number, _packed_keys(keys[a:b]), _packed(figures[a:b]), 0, 0) for i, (a, b) in rows if a < b]
 
 
-def _weights(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which contexts pass the divergence test, and their ``spread`` and ``rest``."""
+def _weights(sums: np.ndarray) -> np.ndarray:
+    """``spread`` and ``rest`` of contexts; those that fail the divergence test leave all to the shorter context."""
     n, followed, edges, told, expected = sums.T
+    n = np.maximum(n, 1)
     seen = followed / n
     left = np.maximum(1 - seen, 1e-12)
     gain = told / n - seen * np.log(n) + left * np.log(left / np.maximum(1 - expected, 1e-12))
     spread = n + edges
-    return gain >= DIVERGENCE, np.column_stack([spread, 1 - followed / spread])
+    return np.where((gain >= DIVERGENCE)[:, None], np.column_stack([spread, 1 - followed / spread]), [np.inf, 1.0])
 
 
 def _answered(messages: DataFrame) -> DataFrame:
-    """Add up each key's figures over all blocks and tell every block that sent the key.
+    """Add up each key's figures over all blocks and answer every message with the totals of its keys.
 
-    ``new`` counts the keys that a row is the first to have, and ``once`` those of
-    them that training has once.
+    ``new`` counts the keys in training that a message is the first to have, and
+    ``once`` those of them that training has once.
     """
 
     def run(sent: pa.Table) -> pa.Table:
@@ -233,13 +236,12 @@ def _answered(messages: DataFrame) -> DataFrame:
         figures = np.concatenate([_numbers(x.as_py(), np.float64) for x in sent["figures"]]).reshape(bounds[-1], -1)
         kinds, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         sums = np.column_stack([np.bincount(at, column, len(kinds)) for column in figures.T])
-        keep, told = (sums[:, 0] >= (1 if width == 1 else EDGE), sums) if kind == "count" else _weights(sums)
+        told = _weights(sums) if kind == "context" else np.where(sums >= (1 if width == 1 else EDGE), sums, 0)
         rows = []
         for block, a, b in zip(sent["block"].to_pylist(), bounds, bounds[1:]):
-            own = at[a:b][keep[at[a:b]]]
-            new = own[first[own] >= a]
-            if len(own):
-                rows.append((kind, width, part, block, _packed_keys(kinds[own]), _packed(told[own]), len(new), int((sums[new, 0] == 1).sum())))
+            own = at[a:b]
+            new = sums[own[first[own] >= a], 0]
+            rows.append((kind, width, part, block, None, _packed(told[own]), int((new > 0).sum()), int((new == 1).sum())))
         return _messages(rows)
 
     return messages.groupBy("kind", "width", "part").applyInArrow(run, MESSAGE)
@@ -257,7 +259,7 @@ class SuffixTree:
 
 
 def _meet(blocks: DataFrame, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    answers = answers.select("kind", "width", "part", F.col("block").alias("of_block"), "keys", "figures")
+    answers = answers.select("kind", "width", "part", F.col("block").alias("of_block"), "figures")
     return blocks.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(work, schema)
 
 
