@@ -82,7 +82,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
         order = np.argsort(-totals, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
-        row = [number, len(tokens), sizes[~held].sum(), ids, held, sizes, _packed(place[codes]), _packed_keys(words[order])]
+        row = [number, len(tokens), sizes[~held].sum(), ids, held, sizes, pa.compress(_packed(place[codes]), "zstd", asbytes=True), _packed_keys(words[order])]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +104,26 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """All words, those of training texts, the kinds of the latter and the chance of a word that training lacks."""
+
+    size: int
+    learned: int
+    kinds: int = 0
+    unseen: float = 1.0
+
+    def hash_bits(self) -> int:
+        """The bits that hashes of word sequences keep, as a mask.
+
+        They are whole bytes and at least 20 bits more than it takes to number the
+        corpus's words, up to 64: one sequence in a million may pass for another.
+        Single words keep all 64.
+        """
+        unused = max(0, 64 - 20 - self.size.bit_length()) // 8 * 8
+        return (1 << 64) - (1 << unused)
+
+
 class Sequences:
     """Word sequences of one width in a block, sorted by hash, and what the tree says of them.
 
@@ -137,17 +157,19 @@ def _figures(answers: pa.Table, kind: str, width: int) -> np.ndarray:
 class BlockTree:
     """The part of the tree that one block of documents meets, as far as it has grown."""
 
-    def __init__(self, block: pa.Table, answers: pa.Table, widths: int, learned: int, unseen: float):
+    def __init__(self, block: pa.Table, answers: pa.Table, widths: int, corpus: Corpus):
         self.number = block["block"][0].as_py()
         self.starts = np.cumsum(np.append(0, block["sizes"][0].values.to_numpy()))
         self.training = ~np.repeat(block["held_out"][0].values.to_numpy(zero_copy_only=False), np.diff(self.starts))
-        self.tokens = _keys(block["words"][0].as_py())[_numbers(block["codes"][0].as_py(), np.int32)]
+        codes = pa.decompress(block["codes"][0].as_py(), 4 * len(self.training), "zstd", asbytes=True)
+        self.tokens = _keys(block["words"][0].as_py())[_numbers(codes, np.int32)]
+        self._bits = np.uint64(corpus.hash_bits())
         self.known: list[Sequences] = []
         for width in range(1, widths + 1):
             self.known.append(self._sequences(width).told(answers, width))
         if self.known:
             counts = self.counts(1)
-            self._alone = np.where(counts > 0, counts * (1 - unseen) / max(learned, 1), unseen)
+            self._alone = np.where(counts > 0, counts * (1 - corpus.unseen) / max(corpus.learned, 1), corpus.unseen)
 
     def _sequences(self, width: int) -> Sequences:
         """The sequences of ``width`` words, without those that can't be frequent enough because a part is not.
@@ -159,7 +181,7 @@ class BlockTree:
         use = (self.known[width - 2].n[self._before(width - 1)] >= CONTEXT) & (self.counts(width - 1) >= EDGE)
         place = np.full(len(use), -1)
         hashes = sequence_hashes(np.append(np.full(width - 1, END, np.uint64), self.tokens), width)
-        keys, place[use] = np.unique(hashes[use], return_inverse=True)
+        keys, place[use] = np.unique(hashes[use] & self._bits, return_inverse=True)
         return Sequences(keys, place)
 
     def counts(self, width: int) -> np.ndarray:
@@ -247,48 +269,35 @@ def _answered(messages: DataFrame) -> DataFrame:
     return messages.groupBy("kind", "width", "part").applyInArrow(run, MESSAGE)
 
 
-@dataclass
-class SuffixTree:
-    """What each block has to know of the tree, and the training corpus in three figures."""
-
-    answers: DataFrame
-    depth: int
-    learned: int
-    kinds: int
-    unseen: float
-
-
 def _meet(blocks: DataFrame, answers: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
     answers = answers.select("kind", "width", "part", F.col("block").alias("of_block"), "figures")
     return blocks.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(work, schema)
 
 
-def fit_suffix_tree(blocks: DataFrame, depth: int) -> SuffixTree:
-    """Grow the tree up to contexts of ``depth`` words.
+def fit_suffix_tree(blocks: DataFrame, depth: int) -> tuple[DataFrame, Corpus]:
+    """Grow the tree up to contexts of ``depth`` words; returns what each block has to know of it.
 
     In step s the blocks count sequences of s words; contexts of s - 2 words, whose
     edges are known by then, are tested.
     """
-    size, learned = blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
-    parts = size // RANGE_WORDS + 1
-    tree = SuffixTree(blocks.sparkSession.createDataFrame([], MESSAGE), depth, learned, 0, 1.0)
+    corpus = Corpus(*blocks.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first())
+    parts = corpus.size // RANGE_WORDS + 1
 
-    def grow(step: int, unseen: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def grow(step: int, corpus: Corpus) -> Callable[[pa.Table, pa.Table], pa.Table]:
         def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-            known = BlockTree(block, answers, min(step - 1, depth + 1), learned, unseen)
+            known = BlockTree(block, answers, min(step - 1, depth + 1), corpus)
             rows = known.message("count", step, parts) if step <= depth + 1 else []
             return _messages(rows + (known.message("context", step - 2, parts) if step > 2 else []))
 
         return run
 
-    answers = []
+    answers = [blocks.sparkSession.createDataFrame([], MESSAGE)]
     for step in range(1, depth + 3 if depth else 2):
-        answers.append(stored(_answered(_meet(blocks, tree.answers, grow(step, tree.unseen), MESSAGE)), f"tree-{step}"))
-        tree.answers = union_all(answers)
-        if step == 1 and learned:
-            tree.kinds, once = answers[0].agg(F.sum("new"), F.sum("once")).first()
-            tree.unseen = (once + 1) / (learned + 2)
-    return tree
+        answers.append(stored(_answered(_meet(blocks, union_all(answers), grow(step, corpus), MESSAGE)), f"tree-{step}"))
+        if step == 1 and corpus.learned:
+            kinds, once = answers[-1].agg(F.sum("new"), F.sum("once")).first()
+            corpus = Corpus(corpus.size, corpus.learned, kinds, (once + 1) / (corpus.learned + 2))
+    return union_all(answers), corpus
 
 
 def score_texts(docs: DataFrame, held: Column, depth: int = 2) -> DataFrame:
@@ -306,11 +315,10 @@ def score_texts(docs: DataFrame, held: Column, depth: int = 2) -> DataFrame:
     docs = identified(docs).withColumn("held_out", held)
     blocks = stored(_numbered(docs), "numbered-blocks")
     with freed_shuffles(docs.sparkSession):
-        tree = fit_suffix_tree(blocks, depth)
-    learned, kinds, unseen = tree.learned, tree.kinds, tree.unseen
+        tree, corpus = fit_suffix_tree(blocks, depth)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        known = BlockTree(block, answers, depth + 1, learned, unseen)
+        known = BlockTree(block, answers, depth + 1, corpus)
         counts, sizes = known.counts(1), np.diff(known.starts)
 
         def sums(values: np.ndarray) -> np.ndarray:
@@ -321,13 +329,13 @@ def score_texts(docs: DataFrame, held: Column, depth: int = 2) -> DataFrame:
             "held_out": block["held_out"][0].values,
             "n_tokens": sizes,
             "n_known": sums((counts > 0).astype(np.int64)),
-            "train_tokens": np.full(len(sizes), learned),
-            "base_score": sums(np.log10((counts + 0.1) / (learned + 0.1 * (kinds + 1)))),
-            "score": sums(np.log10(known.chance(depth))) if learned else np.zeros(len(sizes)),
+            "train_tokens": np.full(len(sizes), corpus.learned),
+            "base_score": sums(np.log10((counts + 0.1) / (corpus.learned + 0.1 * (corpus.kinds + 1)))),
+            "score": sums(np.log10(known.chance(depth))) if corpus.learned else np.zeros(len(sizes)),
         })
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return _meet(blocks, tree.answers, score, schema)
+    return _meet(blocks, tree, score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
