@@ -45,8 +45,8 @@ _MESSAGE_NAMES = [column.split()[0] for column in MESSAGE.split(", ")]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """All first bytes of the numbers, then all second ones: small numbers so leave runs that Spark's compression removes."""
-    return np.ascontiguousarray(numbers).reshape(-1, 1).view(np.uint8).T.tobytes()
+    """All first bytes of the numbers, then all second ones: small numbers so leave runs that Spark's compression removes.  Columns go one after another."""
+    return np.ascontiguousarray(numbers.T).reshape(-1, 1).view(np.uint8).T.tobytes()
 
 
 def _numbers(packed: bytes, kind: type) -> np.ndarray:
@@ -54,6 +54,15 @@ def _numbers(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _short(numbers: np.ndarray) -> np.ndarray:
+    """Seven digits of each number; the bytes left at zero compress."""
+    return numbers.astype(np.float32).astype(np.float64)
+
+
+def _table(packed: bytes, columns: int) -> np.ndarray:
+    return _numbers(packed, np.float64).reshape(columns, -1).T
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
     """Hashes in about ascending order, as steps from one to the next."""
     return _packed(np.diff(keys, prepend=np.uint64(0)))
@@ -138,10 +147,10 @@ class Sequences:
         self.n, self.spread, self.rest = np.zeros(len(keys) + 1), np.full(len(keys) + 1, np.inf), np.ones(len(keys) + 1)
 
     def told(self, answers: pa.Table, width: int) -> Sequences:
-        n, weights = (_figures(answers, kind, width) for kind in ("count", "context"))
-        self.n[:-1] = n
+        self.n[:-1] = _figures(answers, "count", width, 1)[:, 0]
+        weights = _figures(answers, "context", width, 2)
         if len(weights):
-            self.spread[self.contexts()], self.rest[self.contexts()] = weights.reshape(-1, 2).T
+            self.spread[self.contexts()], self.rest[self.contexts()] = weights.T
         return self
 
     def contexts(self) -> np.ndarray:
@@ -149,9 +158,9 @@ class Sequences:
         return np.flatnonzero(self.n >= CONTEXT)
 
 
-def _figures(answers: pa.Table, kind: str, width: int) -> np.ndarray:
+def _figures(answers: pa.Table, kind: str, width: int, columns: int) -> np.ndarray:
     rows = answers.filter((pc.field("kind") == kind) & (pc.field("width") == width)).sort_by("part")
-    return np.concatenate([np.empty(0), *(_numbers(x.as_py(), np.float64) for x in rows["figures"])])
+    return np.concatenate([np.empty((0, columns)), *(_table(x.as_py(), columns) for x in rows["figures"])])
 
 
 class BlockTree:
@@ -222,7 +231,7 @@ class BlockTree:
         edge = n > 0
         n = np.where(edge, n, 1)
         sums = [np.bincount(context, x, len(known.keys)) for x in (np.ones(len(n)), edge, edge / n, edge * np.log(n / before), edge * before / n)]
-        return known.keys[known.contexts()], np.column_stack(sums)[known.contexts()]
+        return known.keys[known.contexts()], _short(np.column_stack(sums)[known.contexts()])
 
     def message(self, kind: str, width: int, parts: int) -> list[tuple]:
         """The block's figures, cut by range of hash."""
@@ -240,8 +249,8 @@ def _weights(sums: np.ndarray) -> np.ndarray:
     seen = followed / n
     left = np.maximum(1 - seen, 1e-12)
     gain = told / n - seen * np.log(n) + left * np.log(left / np.maximum(1 - expected, 1e-12))
-    spread = n + edges
-    return np.where((gain >= DIVERGENCE)[:, None], np.column_stack([spread, 1 - followed / spread]), [np.inf, 1.0])
+    spread = n + np.rint(edges)
+    return np.where((gain >= DIVERGENCE)[:, None], np.column_stack([spread, _short(1 - followed / spread)]), [np.inf, 1.0])
 
 
 def _answered(messages: DataFrame) -> DataFrame:
@@ -255,7 +264,7 @@ def _answered(messages: DataFrame) -> DataFrame:
         kind, width, part = (sent[c][0].as_py() for c in ("kind", "width", "part"))
         keys = [_keys(x.as_py()) for x in sent["keys"]]
         bounds = np.cumsum([0, *map(len, keys)]).tolist()
-        figures = np.concatenate([_numbers(x.as_py(), np.float64) for x in sent["figures"]]).reshape(bounds[-1], -1)
+        figures = np.concatenate([_table(x.as_py(), 1 if kind == "count" else 5) for x in sent["figures"]])
         kinds, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         sums = np.column_stack([np.bincount(at, column, len(kinds)) for column in figures.T])
         told = _weights(sums) if kind == "context" else np.where(sums >= (1 if width == 1 else EDGE), sums, 0)
