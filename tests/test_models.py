@@ -97,6 +97,32 @@ def test_forest_does_not_depend_on_partitions(spark, sf0001):
     np.testing.assert_allclose(results[0]["mean"], results[1]["mean"], rtol=1e-9)
 
 
+def test_poisson_learns_the_same_from_equal_readings_as_one_row(spark):
+    from velocast.operators.linear import poisson_irls
+    from velocast.plans.forecasts import equal_readings
+
+    rows = spark.range(5000).selectExpr("cast(id % 7 as double) as a", "cast(id % 3 as double) as b", "cast(1 + id % 7 + 5 * rand(3) as int) as count")
+    terms = [("a", F.col("a")), ("b", F.col("b"))]
+    grouped = equal_readings(rows, terms)
+    assert grouped.count() == 21 and grouped.agg(F.sum("n")).first()[0] == 5000
+    one, each = poisson_irls(grouped, terms, F.col("count"), weight=F.col("n")), poisson_irls(rows, terms, F.col("count").cast("double"))
+    assert list(one.estimates().values()) == pytest.approx(list(each.estimates().values()), rel=1e-8)
+
+
+def test_forest_groups_rows_that_no_tree_can_tell_apart(spark):
+    from velocast.operators.forest import BINS, VECTOR, find_bins, forest_predictions, vector_sums
+
+    rows = spark.range(20_000).selectExpr("rand(1) as a", "cast(rand(2) < 0.5 as double) as b", "cast(id % 2 as int) as fold")
+    rows = rows.withColumn("y", F.when(F.col("a") > 0.5, 3.0).otherwise(1.0) + F.col("b")).cache()
+    bins = find_bins(rows, ["a", "b"])
+    rows = rows.withColumn(VECTOR, bins.vector_id())
+    vectors = vector_sums(rows, "y", [0, 1])
+    assert len(vectors) <= 2 * BINS and vectors[["n0", "n1"]].to_numpy().sum() == 20_000
+    found = forest_predictions(vectors, [0, 1], bins, [(0, 2), (1, 2)], [2, 40_000], 8, 4, spark)
+    errors = rows.join(found, ["fold", VECTOR]).selectExpr("avg(pow(y - predictions[0], 2)) as split", "avg(pow(y - predictions[1], 2)) as whole").first()
+    assert errors["split"] < 0.05 and errors["whole"] == pytest.approx(1.25, abs=0.02)
+
+
 def test_forest_beats_the_mean_held_out(spark, sf001):
     metrics = trees.cv_forest_grid(spark, sf001, trees=6).where("metric = 'rsq'").agg(F.max("mean")).first()[0]
     assert metrics > 0.6

@@ -81,12 +81,24 @@ def coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def equal_readings(train: DataFrame, terms: list[tuple[str, Column]]) -> DataFrame:
+    """Readings with equal predictors as one row: their number ``n`` and mean ``count``.
+
+    Poisson regression learns the same from these rows, and their number is
+    bounded by the weather and calendar seen, not by the stations that report.
+    """
+    rows = train.select(*[c.alias(name) for name, c in terms], "count")
+    return rows.groupBy(*[name for name, _ in terms]).agg(F.count("count").cast("double").alias("n"), F.avg("count").alias("count"))
+
+
 def poisson_fit(spark: SparkSession, data_dir: str) -> LinearFit:
-    train = training_table(spark, data_dir, drop_leaking=True).cache()
+    terms = basic_design()
+    rows = equal_readings(training_table(spark, data_dir, drop_leaking=True), terms)
+    rows = rows.repartition(spark.sparkContext.defaultParallelism).cache()  # a small table, but the passes over it compute a lot
     try:
-        return poisson_irls(train, basic_design(), F.col("count").cast("double"))
+        return poisson_irls(rows, [(name, F.col(name)) for name, _ in terms], F.col("count"), weight=F.col("n"))
     finally:
-        train.unpersist()
+        rows.unpersist()
 
 
 def forecast_poisson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
