@@ -58,6 +58,19 @@ def test_bootstraps_equal_a_loop_of_resampled_tables(held_out, candidates):
     assert stacking.best_penalty(np.array([[2.0, 1.0, 1.0]]), [0.1, 0.01, 0.001]) == 1
 
 
+def test_rows_with_equal_predictions_count_as_one(spark, candidates):
+    p = candidates[0][:20, :4]
+    rows = spark.range(600).selectExpr("id as reading_id", "id % 20 as vector", f"sin(id) as {OUTCOME}")
+    vectors = spark.createDataFrame([(i, [float(x) for x in a]) for i, a in enumerate(p)], "vector long, predictions array<double>")
+    draws = stacking.vector_draws(rows, "reading_id", "vector", 3)
+    assert draws.groupBy("vector").count().count() == 20 and draws.count() < 600
+    each = stacking.prediction_sums(rows.join(vectors, "vector"), "reading_id", 4, bootstraps=3)
+    for one, own in zip(stacking.prediction_sums(vectors.join(draws, "vector"), "vector", 4), each, strict=True):
+        assert one.n == own.n
+        np.testing.assert_allclose(one.mean, own.mean, atol=1e-12)
+        np.testing.assert_allclose(one.spread, own.spread, atol=1e-10)
+
+
 def test_blend_weights_are_nonnegative_and_optimal(candidates):
     p, y = candidates[0][:, :4], candidates[1]
     for penalty in (1e-6, 0.01, 0.3, 10.0):
