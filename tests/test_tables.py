@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_result
 from velocast.operators.keyed_store import KeyedStore
-from velocast.plans import tables
+from velocast.operators.validation import classify_training
+from velocast.plans import quality, tables
 from velocast.sources import tables as src
 
 
@@ -95,3 +96,12 @@ def test_readings_delivered_later_on_a_merged_date_are_kept(spark, sf0001):
     whole = tables.current_store(spark, tempfile.mkdtemp(prefix="velocast-merge-"))
     tables.merge_by_load_date(train, whole)
     assert_same_rows(store.read().select(*tables.CURRENT_COLUMNS), whole.read().select(*tables.CURRENT_COLUMNS).toPandas())
+
+
+def test_large_table_is_dealt_over_more_partitions(spark, sf0001, monkeypatch):
+    train = src.demand_train(spark, sf0001)
+    expected = duckdb_result(sf0001, quality.DUPLICATE_DELIVERY_REPORT_SQL)
+    monkeypatch.setattr(src, "PARTITION_BYTES", src.stored_bytes(train) // 19)
+    assert src.dealt(train, "station_id", "datetime").rdd.getNumPartitions() == 20
+    assert classify_training(train).rdd.getNumPartitions() == 20
+    assert_same_rows(quality.duplicate_delivery_report(spark, sf0001), expected)

@@ -69,10 +69,11 @@ def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system: stored rows, repeated deliveries, revised station-hours, superseded readings.
 
     Copies of a reading share its station and hour, so counting distinct ids
-    per station-hour gives all four figures from one grouped aggregate.
+    per station-hour gives all four figures from one grouped aggregate, after a
+    single shuffle.
     """
-    train = tables.demand_train(spark, data_dir)
-    per_hour = train.groupBy("system_id", "station_id", "datetime").agg(
+    train = tables.demand_train(spark, data_dir).select("system_id", "station_id", "datetime", "reading_id")
+    per_hour = tables.dealt(train, "station_id", "datetime").groupBy("system_id", "station_id", "datetime").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("reading_id").alias("ids")
     )
     return per_hour.groupBy("system_id").agg(
