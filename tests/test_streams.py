@@ -68,6 +68,14 @@ def test_validation_survives_restart(spark, pieces, odd):
     assert_same_rows(status, duckdb_result(odd, quality.VALIDATE_TRAINING_READINGS_SQL))
 
 
+def test_streamed_readings_are_shuffled_once(spark, pieces, odd, capsys):
+    store = two_runs(spark, pieces, st.validation_stream)
+    status = st.status_columns(st.classified_from_stream(store))
+    status.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert_same_rows(status, duckdb_result(odd, quality.VALIDATE_TRAINING_READINGS_SQL))
+
+
 def test_hourly_totals_survive_restart(spark, pieces, odd):
     out = two_runs(spark, pieces, st.hourly_totals_stream)
     assert_same_rows(out, duckdb_result(odd, st.STREAM_HOURLY_SYSTEM_TOTALS_SQL))
