@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from velocast.operators.profiling import few_levels, table_profile
-from velocast.sources.delimited import read_inferred
+from velocast.sources.delimited import has_longer_records, read_inferred, read_text_fields
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,25 @@ def test_types_of_text_without_schema(spark, tmp_path):
     }
     first = {r["id"]: r for r in rows.collect()}
     assert first[1]["words"] == 'a, "b"\nc' and first[1]["at"] == dt.datetime(2024, 1, 1) and first[3]["amount"] is None
+
+
+def test_large_text_file_is_shared_by_tasks(spark, tmp_path):
+    # made-up lines
+    lines = [f'{i},"a, ""{i}""",x' for i in range(4000)]
+    (tmp_path / "a.csv").write_text("id,words,last\n" + "\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        fields = read_text_fields(spark, str(tmp_path))
+        assert fields.rdd.getNumPartitions() > 5
+        assert {tuple(r) for r in fields.collect()} == {(str(i), f'a, "{i}"', "x") for i in range(4000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("text, longer", [
+    ('a,b\n1,"x"\n"","y,""z"""\n', False), ('a,b\r\n1,"x"\r\n', False), ('a,b\n1,"x\ny"\n', True), ('a,b\n1,5" pipe\n', True), ('a,b\n1,"x\ry"\n', True), ('a,b\nx"y,"z\n1",2\n', True),
+])
+def test_records_over_several_lines_are_found(spark, tmp_path, text, longer):
+    (tmp_path / "a.csv").write_bytes(text.encode())
+    assert has_longer_records(spark, str(tmp_path)) is longer
