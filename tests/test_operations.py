@@ -5,11 +5,13 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duckdb_result
 from velocast.functions.columns import fold_of
 from velocast.operators.features import basic_design
 from velocast.operators.quantiles import group_quantiles
+from velocast.operators.validation import classify_training
 from velocast.plans import accuracy, operations
 from velocast.plans.common import scoring_table, training_table
 
@@ -116,6 +118,15 @@ def test_shortage_is_demand_beyond_the_bikes(spark, odd):
     assert (rows.reported_at.dropna() <= rows.datetime[rows.reported_at.notna()]).all()
 
 
+def test_a_repeated_delivery_does_not_supersede_itself(spark):
+    hour = datetime(2024, 3, 1, 8)
+    rows = [(i, 7, hour, n, hour + timedelta(hours=late)) for i, n, late in [(1, 5, 1), (2, 6, 2), (3, 9, 3), (3, 9, 8), (2, 6, 2), (None, 4, 1)]]
+    train = spark.createDataFrame(rows, "reading_id long, station_id long, datetime timestamp_ntz, count int, loaded_at timestamp_ntz").coalesce(1)
+    context = {"season": 1, "holiday": 0, "workingday": 1, "weather": 1, "temp": 9.0, "atemp": 9.0, "humidity": 50, "windspeed": 3.0}
+    found = classify_training(train.withColumns({c: F.lit(v) for c, v in context.items()})).collect()
+    assert sorted((r.reading_id or 0, r.status) for r in found) == [(0, "superseded"), (1, "superseded"), (2, "superseded"), (3, "ok")]
+
+
 def test_sites_match_least_squares_over_stations(spark, sf001):
     found = operations.station_site_benchmark(spark, sf001).toPandas()
     sites = spark.read.parquet(f"{sf001}/stations.parquet").toPandas()
