@@ -12,7 +12,7 @@ from velocast.functions.columns import fold_of
 from velocast.operators.features import basic_design
 from velocast.operators.quantiles import group_quantiles
 from velocast.operators.validation import classify_training
-from velocast.plans import accuracy, operations
+from velocast.plans import accuracy, common, operations
 from velocast.plans.common import scoring_table, training_table
 
 SQL = {
@@ -118,6 +118,13 @@ def test_shortage_is_demand_beyond_the_bikes(spark, odd):
     assert (rows.reported_at.dropna() <= rows.datetime[rows.reported_at.notna()]).all()
 
 
+def test_shortage_classifies_the_readings_once(spark, sf0001, monkeypatch):
+    calls, classify = [], common.classified_training
+    monkeypatch.setattr(common, "classified_training", lambda *args: calls.append(args) or classify(*args))
+    operations.forecast_bike_shortage(spark, sf0001)
+    assert len(calls) == 1
+
+
 def test_a_repeated_delivery_does_not_supersede_itself(spark):
     hour = datetime(2024, 3, 1, 8)
     rows = [(i, 7, hour, n, hour + timedelta(hours=late)) for i, n, late in [(1, 5, 1), (2, 6, 2), (3, 9, 3), (3, 9, 8), (2, 6, 2), (None, 4, 1)]]

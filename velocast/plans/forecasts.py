@@ -91,10 +91,11 @@ def equal_readings(train: DataFrame, terms: list[tuple[str, Column]]) -> DataFra
     return rows.groupBy(*[name for name, _ in terms]).agg(F.count("count").cast("double").alias("n"), F.avg("count").alias("count"))
 
 
-def poisson_fit(spark: SparkSession, data_dir: str) -> LinearFit:
+def poisson_fit(train: DataFrame) -> LinearFit:
+    """Poisson regression of the training rows' ``count`` on the basic predictors."""
     terms = basic_design()
-    rows = equal_readings(training_table(spark, data_dir, drop_leaking=True), terms)
-    rows = rows.repartition(spark.sparkContext.defaultParallelism).cache()  # a small table, but the passes over it compute a lot
+    rows = equal_readings(train, terms)
+    rows = rows.repartition(train.sparkSession.sparkContext.defaultParallelism).cache()  # a small table, but the passes over it compute a lot
     try:
         return poisson_irls(rows, [(name, F.col(name)) for name, _ in terms], F.col("count"), weight=F.col("n"))
     finally:
@@ -103,7 +104,7 @@ def poisson_fit(spark: SparkSession, data_dir: str) -> LinearFit:
 
 def forecast_poisson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Poisson log-link regression on the basic recipe; the forecast is the mean count."""
-    fit = poisson_fit(spark, data_dir)
+    fit = poisson_fit(training_table(spark, data_dir, drop_leaking=True))
     terms = basic_design()
     value = clamp_nonnegative(F.exp(fit.predictor([c for _, c in terms], guard=predictor_guard())))
     rows = prediction_rows(scoring_table(spark, data_dir), value)
@@ -114,7 +115,7 @@ def forecast_poisson(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def poisson_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the Poisson fit on the log scale; aliased terms are NULL."""
-    fit = poisson_fit(spark, data_dir)
+    fit = poisson_fit(training_table(spark, data_dir, drop_leaking=True))
     rows = [(t, None if b is None else float(b)) for t, b in fit.estimates().items()]
     return spark.createDataFrame(rows, "term string, estimate double")
 

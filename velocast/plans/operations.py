@@ -12,10 +12,11 @@ from velocast.operators.gram import cross_products
 from velocast.operators.linear import determined, ols_from_gram
 from velocast.operators.recipe import Recipe, derive, indicators, nominal
 from velocast.operators.validation import CONTEXT_COLUMNS
-from velocast.plans.common import TRAINING_STATUS_SQL, current_table, scoring_table, training_table
+from velocast.plans.common import TRAINING_STATUS_SQL, current_table, materialize, run_folder, scoring_table, training_table
 from velocast.plans.forecasts import poisson_fit, predictor_guard
 from velocast.plans.stations import HOUR_OF
 from velocast.sources import tables
+from velocast.sources.tables import dealt
 
 
 def station_demand_anomalies(spark: SparkSession, data_dir: str, spreads: float = 3.0) -> DataFrame:
@@ -81,7 +82,7 @@ def latest_reports(readings: DataFrame, reports: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("station_id").orderBy("_at", F.col("_reading").isNotNull(), "status_id")
     latest = F.last("_report", True).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    both = asked.unionByName(told, allowMissingColumns=True).withColumn("_latest", latest)
+    both = dealt(asked.unionByName(told, allowMissingColumns=True), "station_id").withColumn("_latest", latest)
     return both.where("_reading is not null").select("_reading.*", "_latest.bikes", "_latest.reported_at")
 
 
@@ -92,9 +93,10 @@ def forecast_bike_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
     level: its rentals so far over what the model gives for them.  Reports with
     no, negative or more bikes than the station's capacity are passed over.
     """
-    fit = poisson_fit(spark, data_dir)
+    known = training_table(spark, data_dir, drop_leaking=True).select("station_id", "datetime", *CONTEXT_COLUMNS, "count")
+    known = materialize(spark, known, run_folder(spark, "forecast_bike_shortage", None), "known", cache=False)
+    fit = poisson_fit(known)
     mean = F.exp(fit.predictor([c for _, c in basic_design()], guard=predictor_guard()))
-    known = training_table(spark, data_dir, drop_leaking=True)
     levels = known.groupBy("station_id").agg((F.sum("count") / F.sum(mean)).alias("_level"))
     scoring = scoring_table(spark, data_dir).select("reading_id", "station_id", "datetime", mean.alias("_mean"))
     demand = F.col("_mean") * F.coalesce("_level", F.lit(1.0))
