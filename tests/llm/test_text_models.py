@@ -164,6 +164,14 @@ def test_scores_equal_a_plain_tree(documents, monkeypatch, depth):
     assert got == pytest.approx(plain)
 
 
+def test_packed_figures_are_small_and_whole():
+    counts = np.random.default_rng(1).poisson(2, (5000, 2)).astype(np.float64)
+    packed = suffix_tree._packed(counts)
+    assert len(packed) < counts.nbytes / 8
+    np.testing.assert_array_equal(suffix_tree._table(packed, 2), counts)
+    assert suffix_tree._table(suffix_tree._packed(counts[:0]), 2).shape == (0, 2)
+
+
 def test_contexts_do_not_vanish_in_a_large_corpus(documents):
     rng = random.Random(5)
     phrase = "quiet harbour lantern drifts"

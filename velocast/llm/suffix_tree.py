@@ -45,12 +45,14 @@ _MESSAGE_NAMES = [column.split()[0] for column in MESSAGE.split(", ")]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """All first bytes of the numbers, then all second ones: small numbers so leave runs that Spark's compression removes.  Columns go one after another."""
-    return np.ascontiguousarray(numbers.T).reshape(-1, 1).view(np.uint8).T.tobytes()
+    """All first bytes of the numbers, then all second ones, compressed after their length: small numbers so leave runs.  Columns go one after another."""
+    planes = np.ascontiguousarray(numbers.T).reshape(-1, 1).view(np.uint8).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _numbers(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
@@ -91,7 +93,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
         order = np.argsort(-totals, kind="stable")
         place = np.empty(len(order), np.int32)
         place[order] = np.arange(len(order), dtype=np.int32)
-        row = [number, len(tokens), sizes[~held].sum(), ids, held, sizes, pa.compress(_packed(place[codes]), "zstd", asbytes=True), _packed_keys(words[order])]
+        row = [number, len(tokens), sizes[~held].sum(), ids, held, sizes, _packed(place[codes]), _packed_keys(words[order])]
         return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +172,7 @@ class BlockTree:
         self.number = block["block"][0].as_py()
         self.starts = np.cumsum(np.append(0, block["sizes"][0].values.to_numpy()))
         self.training = ~np.repeat(block["held_out"][0].values.to_numpy(zero_copy_only=False), np.diff(self.starts))
-        codes = pa.decompress(block["codes"][0].as_py(), 4 * len(self.training), "zstd", asbytes=True)
-        self.tokens = _keys(block["words"][0].as_py())[_numbers(codes, np.int32)]
+        self.tokens = _keys(block["words"][0].as_py())[_numbers(block["codes"][0].as_py(), np.int32)]
         self._bits = np.uint64(corpus.hash_bits())
         self.known: list[Sequences] = []
         for width in range(1, widths + 1):
