@@ -63,6 +63,17 @@ def test_one_table_of_metrics_equals_a_loop_of_refits(spark, clinics, kinds):
         assert found == pytest.approx(errors(held["wait"], held["prediction"]), rel=1e-6), name
 
 
+def test_equal_rows_are_fitted_and_scored_as_one(spark, clinics, kinds, tmp_path):
+    once = spark.createDataFrame(clinics.drop(columns="opened"))
+    thrice = once.crossJoin(spark.range(3)).withColumn("visit", F.col("visit") + 600 * F.col("id")).drop("id")
+    counted = r.equal_rows_once(thrice, ["visit"], str(tmp_path / "rows"))
+    assert counted.count() == len(clinics[["age", "ward", "wait"]].drop_duplicates()) and counted.agg(F.sum("_count")).first()[0] == 1800
+    few = {name: kinds[name] for name in ("linear", "poisson")}
+    one, three = (r.held_out_sums(few, t, F.expr(FOLD)).toPandas().sort_values(["workflow", "fold"]) for t in (once, thrice))
+    for column in ("n", "sum_abs", "sum_sq", "sum_yp"):
+        np.testing.assert_allclose(three[column], 3 * one[column].to_numpy(), rtol=1e-8)
+
+
 def test_recipes_that_mix_scaled_columns_are_fitted_for_each_fold(spark, clinics, waits):
     mixed = r.Recipe("wait", ("visit",), (*waits.steps, r.derive(square=F.col("age") ** 3)))
     assert waits.same_for_every_fold and not mixed.same_for_every_fold
